@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmetrics.operators import cleaning, dashboard, sales as sales_ops
+from shopmetrics.operators import cleaning, customers, dashboard, sales as sales_ops
 from shopmetrics.session import job_dir
 from shopmetrics.sources.raw import read_raw_tables, read_table
 
@@ -153,3 +153,49 @@ def pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pareto_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.pareto_summary(load_sales(spark, data_dir))
+
+
+# -- orders and customers ---------------------------------------------------------------------
+
+def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.order_features(load_sales(spark, data_dir))
+
+
+def order_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.order_dataset(load_sales(spark, data_dir))
+
+
+def rfm_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.rfm_by_lines(load_sales(spark, data_dir))
+
+
+def rfm_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.rfm_by_orders(load_sales(spark, data_dir))
+
+
+def customer_profit_label(spark: SparkSession, data_dir: str, alpha: float = 0.7) -> DataFrame:
+    return customers.customer_profit_label(load_sales(spark, data_dir), alpha)
+
+
+def recency_churn_label(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
+    return customers.recency_churn_label(load_sales(spark, data_dir), days)
+
+
+def rfm_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.rfm_snapshot(load_sales(spark, data_dir))
+
+
+def future_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.future_labels(load_sales(spark, data_dir))
+
+
+def clv_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.clv_target(load_sales(spark, data_dir))
+
+
+def clv_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.clv_segments(load_sales(spark, data_dir))
+
+
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.churn_risk(load_sales(spark, data_dir))

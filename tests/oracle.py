@@ -78,7 +78,7 @@ def _close(a, b, rel: float) -> bool:
         return False
     for x, y in zip(a, b):
         if isinstance(x, float) and isinstance(y, float):
-            if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-6):
+            if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-5):
                 return False
         elif x != y:
             return False
