@@ -10,11 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmetrics.operators import cleaning, customers, dashboard, sales as sales_ops
+from shopmetrics.operators import cleaning, customers, dashboard, profiling, sales as sales_ops
 from shopmetrics.session import job_dir
 from shopmetrics.sources.raw import read_raw_tables, read_table
 
 
+def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three raw retail tables by name, typed as declared."""
+    return {t: read_table(spark, data_dir, t) for t in profiling.RAW_TABLES}
+
+
 def load_sales(spark: SparkSession, data_dir: str, as_of_year: int = 2024) -> DataFrame:
     """The sales table built from the raw tables in ``data_dir``."""
     lines, headers, shoppers = read_raw_tables(spark, data_dir)
@@ -199,3 +204,64 @@ def clv_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.churn_risk(load_sales(spark, data_dir))
+
+
+# -- profiling and exploration ----------------------------------------------------------------
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.describe_numeric(load_sales(spark, data_dir))
+
+
+def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.approx_describe_numeric(load_sales(spark, data_dir))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.null_profile(raw_tables(spark, data_dir))
+
+
+def repair_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Audit the type repair and store the report as one JSON document."""
+    report = profiling.repair_audit(raw_tables(spark, data_dir))
+    profiling.write_json_document(report, output or job_dir(spark, "repair_audit"))
+    return report
+
+
+def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.duplicate_counts(load_sales(spark, data_dir), raw_tables(spark, data_dir))
+
+
+def value_counts(spark: SparkSession, data_dir: str, include_nulls: bool = False) -> DataFrame:
+    return profiling.value_counts(load_sales(spark, data_dir), include_nulls)
+
+
+def profit_trend(spark: SparkSession, data_dir: str, alpha: float = 0.7) -> DataFrame:
+    return profiling.profit_trend(load_sales(spark, data_dir), alpha)
+
+
+def profit_rate_by_month(spark: SparkSession, data_dir: str, alpha: float = 0.7) -> DataFrame:
+    return profiling.profit_rate_by_month(load_sales(spark, data_dir), alpha)
+
+
+def box_stats(spark: SparkSession, data_dir: str, alpha: float = 0.7) -> DataFrame:
+    return profiling.box_stats(load_sales(spark, data_dir), alpha)
+
+
+def histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    return profiling.histogram(load_sales(spark, data_dir), bins)
+
+
+def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.density_curve(load_sales(spark, data_dir))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.correlation_matrix(load_sales(spark, data_dir))
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.approx_distinct_counts(load_sales(spark, data_dir))
+
+
+def approx_top_items(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
+    return profiling.approx_top_items(load_sales(spark, data_dir), share)
