@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmetrics.operators import cleaning, customers, dashboard, profiling, sales as sales_ops
+from shopmetrics.operators import (baskets as basket_ops, cleaning, customers, dashboard, profiling,
+                                   sales as sales_ops, timeseries)
 from shopmetrics.session import job_dir
 from shopmetrics.sources.raw import read_raw_tables, read_table
 
@@ -265,3 +266,45 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_items(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
     return profiling.approx_top_items(load_sales(spark, data_dir), share)
+
+
+# -- time series ----------------------------------------------------------------------------
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.monthly_revenue(load_sales(spark, data_dir))
+
+
+def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.lag_features(load_sales(spark, data_dir))
+
+
+def region_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.region_forecast(load_sales(spark, data_dir))
+
+
+def region_item_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.region_item_panel(load_sales(spark, data_dir))
+
+
+# -- market baskets -------------------------------------------------------------------------
+
+def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket_ops.baskets(load_sales(spark, data_dir))
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
+    return basket_ops.frequent_itemsets(basket_ops.baskets(load_sales(spark, data_dir)), min_support)
+
+
+def association_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01,
+                      min_lift: float = 1.2) -> DataFrame:
+    sets = basket_ops.frequent_itemsets(basket_ops.baskets(load_sales(spark, data_dir)), min_support)
+    return basket_ops.association_rules(sets, min_lift)
+
+
+def co_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket_ops.co_occurrence(basket_ops.baskets(load_sales(spark, data_dir)))
+
+
+def item_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket_ops.item_frequency(basket_ops.baskets(load_sales(spark, data_dir)))
