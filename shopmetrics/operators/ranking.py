@@ -61,12 +61,13 @@ def bucket_bounds(df: DataFrame, key: str, buckets: int | None = None) -> Column
 def with_position(df: DataFrame, key: str, tie_cols: Sequence[str] = (),
                   group_cols: Sequence[str] = (), weight: str | None = None,
                   descending: bool = False, buckets: int | None = None,
-                  out: str = "position") -> DataFrame:
+                  out: str = "position", extra_sums: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """Add the running total of ``weight`` (1 per row by default) in sort order.
 
     Rows are ordered by numeric ``key`` (descending if asked, nulls last), then
     ``tie_cols`` ascending, within each combination of ``group_cols``. With
     unique ordering and no weight, ``out`` is the 1-based row position.
+    ``extra_sums`` adds more running totals as ``(column, output name)`` pairs.
     """
     k = F.col(key).cast("double")
     sort_key = F.coalesce(-k if descending else k, F.lit(float("inf")))
@@ -74,20 +75,27 @@ def with_position(df: DataFrame, key: str, tie_cols: Sequence[str] = (),
     b = buckets or _default_buckets(df)
     bounds = bucket_bounds(x.where(F.col("_sk") < float("inf")), "_sk", b)
     x = _with_bucket(x, "_sk", bounds, b - 1, "_bucket")
-    w = F.col(weight) if weight else F.lit(1)
+    sums = [(F.col(weight) if weight else F.lit(1), out)] + [
+        (F.col(c), name) for c, name in extra_sums]
     groups = list(group_cols)
-    totals = (x.groupBy(*groups, "_bucket").agg(F.sum(w).alias("_bw"))
-              .withColumn("_offset", F.coalesce(F.sum("_bw").over(
-                  Window.partitionBy(*groups).orderBy("_bucket")
-                  .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .drop("_bw"))
+    prior = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    totals = x.groupBy(*groups, "_bucket").agg(
+        *[F.sum(w).alias(f"_bw{i}") for i, (w, _) in enumerate(sums)])
+    totals = totals.select(*groups, "_bucket", *[
+        F.coalesce(F.sum(f"_bw{i}").over(prior), F.lit(0)).alias(f"_off{i}")
+        for i in range(len(sums))])
     inner = (Window.partitionBy(*groups, "_bucket")
              .orderBy(F.col("_sk").asc(), *[F.col(c).asc_nulls_last() for c in tie_cols])
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = x.withColumn("_run", F.sum(w).over(inner))
-    return (ranked.join(F.broadcast(totals), [*groups, "_bucket"], "left")
-            .withColumn(out, F.col("_run") + F.col("_offset"))
-            .drop("_sk", "_bucket", "_run", "_offset"))
+    ranked = x.select("*", *[F.sum(w).over(inner).alias(f"_run{i}") for i, (w, _) in enumerate(sums)])
+    # one row per group and bucket: small enough to broadcast
+    joined = ranked.join(F.broadcast(totals), [*groups, "_bucket"], "left")
+    for i, (_, name) in enumerate(sums):
+        joined = joined.withColumn(name, F.col(f"_run{i}") + F.col(f"_off{i}"))
+    drop = ["_sk", "_bucket"] + [f"_run{i}" for i in range(len(sums))] + [
+        f"_off{i}" for i in range(len(sums))]
+    return joined.drop(*drop)
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],

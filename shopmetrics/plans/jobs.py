@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmetrics.operators import (baskets as basket_ops, cleaning, customers, dashboard, profiling,
-                                   sales as sales_ops, timeseries)
+from shopmetrics.operators import (baskets as basket_ops, cleaning, customers, dashboard, evaluation,
+                                   profiling, sales as sales_ops, timeseries)
 from shopmetrics.session import job_dir
 from shopmetrics.sources.raw import read_raw_tables, read_table
 
@@ -308,3 +308,29 @@ def co_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_ops.item_frequency(basket_ops.baskets(load_sales(spark, data_dir)))
+
+
+# -- evaluation of scored tables --------------------------------------------------------------
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classification_metrics(evaluation.recency_scores(load_sales(spark, data_dir)))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classification_report(evaluation.recency_scores(load_sales(spark, data_dir)))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.confusion_matrix(evaluation.recency_scores(load_sales(spark, data_dir)))
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.roc_curve(evaluation.recency_scores(load_sales(spark, data_dir)))
+
+
+def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.pr_curve(evaluation.recency_scores(load_sales(spark, data_dir)))
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.regression_metrics(evaluation.spend_forecast_pairs(load_sales(spark, data_dir)))
