@@ -179,9 +179,12 @@ def clv_segments(sales: DataFrame) -> DataFrame:
     q = quantile_row(snap, "clv_estimated", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
     q25, q50, q75 = (q.select(c).scalar() for c in ("q25", "q50", "q75"))
     v = F.col("clv_estimated")
-    no = (F.when(v.isNull(), None).when(v <= q25, 1).when(v <= q50, 2).when(v <= q75, 3)
-          .otherwise(4))
-    label = F.element_at(F.array(*[F.lit(s) for s in SEGMENT_LABELS]), no)
+    def pick(values):
+        return (F.when(v.isNull(), F.lit(None)).when(v <= q25, values[0]).when(v <= q50, values[1])
+                .when(v <= q75, values[2]).otherwise(values[3]))
+
+    no = pick([F.lit(i) for i in (1, 2, 3, 4)])
+    label = pick([F.lit(s) for s in SEGMENT_LABELS])
     return snap.select("userid", "clv_estimated", label.alias("segment"),
                        no.cast("int").alias("segment_no"))
 

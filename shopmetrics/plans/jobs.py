@@ -8,12 +8,16 @@ folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopmetrics.operators import (baskets as basket_ops, cleaning, customers, dashboard, evaluation,
-                                   profiling, sales as sales_ops, timeseries)
+                                   features, profiling, sales as sales_ops, splits, timeseries)
 from shopmetrics.session import job_dir
-from shopmetrics.sources.raw import read_raw_tables, read_table
+from shopmetrics.sources.raw import read_raw_tables, read_table, table_path
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -21,12 +25,45 @@ def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, data_dir, t) for t in profiling.RAW_TABLES}
 
 
-def load_sales(spark: SparkSession, data_dir: str, as_of_year: int = 2024) -> DataFrame:
-    """The sales table built from the raw tables in ``data_dir``."""
+def build_sales(spark: SparkSession, data_dir: str, as_of_year: int = 2024) -> DataFrame:
+    """The sales table built lazily from the raw tables in ``data_dir``."""
     lines, headers, shoppers = read_raw_tables(spark, data_dir)
     return sales_ops.build_sales(lines, headers, shoppers, as_of_year)
 
 
+def _raw_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the raw files' paths, sizes and modification times (a file listing)."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    parts = []
+    for t in profiling.RAW_TABLES:
+        root = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
+        fs = root.getFileSystem(conf)
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
+
+
+def load_sales(spark: SparkSession, data_dir: str, as_of_year: int = 2024,
+               reuse: bool = True) -> DataFrame:
+    """The sales table for the raw tables in ``data_dir``.
+
+    The table is built once per version of the raw files and stored as Parquet
+    (partitioned by year) in the shared folder; later jobs read the stored
+    copy, which also cuts the lineage of the cleaning and joins. With
+    ``reuse=False`` the lazily built table is returned instead.
+    """
+    if not reuse:
+        return build_sales(spark, data_dir, as_of_year)
+    path = job_dir(spark, f"sales_store/{_raw_fingerprint(spark, data_dir)}-{as_of_year}")
+    try:
+        spark.read.text(f"{path}/_SUCCESS").count()
+    except AnalysisException:
+        sales_ops.write_sales(build_sales(spark, data_dir, as_of_year), path)
+    return sales_ops.read_sales(spark, path)
+
+
 # -- cleaning and the sales table -------------------------------------------------------------
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +82,7 @@ def build_sales_table(spark: SparkSession, data_dir: str, as_of_year: int = 2024
                       output: str | None = None) -> DataFrame:
     """Build the sales table, store it partitioned by year, and return the stored rows."""
     path = output or job_dir(spark, "sales")
-    sales_ops.write_sales(load_sales(spark, data_dir, as_of_year), path)
+    sales_ops.write_sales(build_sales(spark, data_dir, as_of_year), path)
     return sales_ops.read_sales(spark, path)
 
 
@@ -334,3 +371,84 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.regression_metrics(evaluation.spend_forecast_pairs(load_sales(spark, data_dir)))
+
+
+# -- feature preparation, splits and folds ----------------------------------------------------
+
+RFM_FEATURES = ("recency_days", "frequency", "monetary")
+
+
+def standardize(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Population z-scores of RFM features; the fitted statistics are stored for new rows."""
+    rfm = customers.rfm_by_lines(load_sales(spark, data_dir))
+    stats = features.scaling_stats(rfm, RFM_FEATURES)
+    path = output or job_dir(spark, "standardize/stats")
+    stats.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    scaled = features.apply_scaling(rfm, stored, RFM_FEATURES,
+                                    ["z_recency", "z_frequency", "z_monetary"])
+    return scaled.select("userid", "z_recency", "z_frequency", "z_monetary")
+
+
+IMPUTE_NUMERIC = ("avg_unit_price", "age", "month", "totalbasket")
+IMPUTE_CATEGORICAL = ("usergender", "region")
+
+
+def impute(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Median and most-frequent fills of the order table; fill values are stored for reuse."""
+    orders = customers.order_dataset(load_sales(spark, data_dir))
+    fills = features.fill_values(orders, IMPUTE_NUMERIC, IMPUTE_CATEGORICAL)
+    path = output or job_dir(spark, "impute/fills")
+    fills.write.mode("overwrite").parquet(path)
+    filled = features.apply_fill(orders, spark.read.parquet(path), IMPUTE_NUMERIC, IMPUTE_CATEGORICAL)
+    return filled.select("orderid", *IMPUTE_NUMERIC, *IMPUTE_CATEGORICAL)
+
+
+def one_hot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Region indicators for every sales row; the category list is stored for new rows."""
+    sales = load_sales(spark, data_dir)
+    path = output or job_dir(spark, "one_hot/regions")
+    features.category_list(sales, "region").write.mode("overwrite").parquet(path)
+    return features.one_hot(sales, "region", "orderdetailid", spark.read.parquet(path))
+
+
+def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    shoppers = cleaning.clean_shoppers(read_table(spark, data_dir, "shoppers"))
+    coded = features.label_encode(shoppers, ["usergender", "region", "city"], "userid")
+    return coded.select("userid", F.col("_usergender_code").alias("gender_code"),
+                        F.col("_region_code").alias("region_code"), F.col("_city_code").alias("city_code"))
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = customers.customer_profit_label(load_sales(spark, data_dir))
+    return features.class_weights(labels, "is_profit")
+
+
+def handle_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.handle_missing(customers.order_dataset(load_sales(spark, data_dir)))
+
+
+def random_split(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    rfm = customers.rfm_by_lines(load_sales(spark, data_dir)).select("userid")
+    return splits.random_split(rfm, "userid", test_size, seed)
+
+
+def stratified_split(spark: SparkSession, data_dir: str, test_size: float = 0.2,
+                     seed: int = 42) -> DataFrame:
+    labels = customers.customer_profit_label(load_sales(spark, data_dir)).select("userid", "is_profit")
+    return splits.stratified_split(labels, "is_profit", "userid", test_size, seed)
+
+
+def group_split(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    orders = customers.order_dataset(load_sales(spark, data_dir)).select("orderid", "userid")
+    return splits.group_split(orders, "userid", test_size, seed)
+
+
+def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    labels = customers.customer_profit_label(load_sales(spark, data_dir)).select("userid", "is_profit")
+    return splits.stratified_folds(labels, "is_profit", "userid", k, seed)
+
+
+def group_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    orders = customers.order_dataset(load_sales(spark, data_dir)).select("orderid", "userid")
+    return splits.group_folds(orders, "userid", k)

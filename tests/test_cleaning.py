@@ -25,6 +25,7 @@ def test_clean_tables(spark, name, sql, scale):
 def test_sales_table(spark, scale):
     folder = data_dir(scale)
     assert_same(jobs.load_sales(spark, folder), q.SALES_SQL, folder)
+    assert_same(jobs.build_sales(spark, folder), q.SALES_SQL, folder)
 
 
 def test_build_sales_table_writes_and_reruns(spark):
