@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shopmetrics.operators import (baskets as basket_ops, cleaning, customers, dashboard, evaluation,
                                    features, profiling, sales as sales_ops, splits, timeseries)
 from shopmetrics.session import job_dir
+from shopmetrics.sources import export, reports, uploads
 from shopmetrics.sources.raw import read_raw_tables, read_table, table_path
 
 
@@ -452,3 +453,54 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
 def group_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     orders = customers.order_dataset(load_sales(spark, data_dir)).select("orderid", "userid")
     return splits.group_folds(orders, "userid", k)
+
+
+# -- uploaded files, reports and exports ------------------------------------------------------
+
+def detect_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.detect_delimiters(read_table(spark, data_dir, "upload_lines"))
+
+
+def parse_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.parse_upload_files(read_table(spark, data_dir, "upload_lines"))
+
+
+def recover_ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.recover_ragged_rows(read_table(spark, data_dir, "upload_lines"))
+
+
+def repair_with_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.repair_with_header(read_table(spark, data_dir, "upload_lines"))
+
+
+def read_model_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.read_model_reports(read_table(spark, data_dir, "model_reports"))
+
+
+def export_sales_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the sales table as semicolon-delimited text and return the files read back."""
+    path = output or job_dir(spark, "export/sales_csv")
+    export.write_delimited(load_sales(spark, data_dir), path)
+    back = export.read_delimited(spark, path)
+    return back.select("orderdetailid", "orderid", "totalprice", "date_", "namesurname", "addresstext")
+
+
+def merge_uploaded_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge order lines from uploaded detail files into the stored line table.
+
+    Uploaded rows override stored rows of the same line key (latest file, then
+    latest line, wins). The merged table is written under ``output`` (a rerun
+    with the same files writes the same rows); files whose rows could not be
+    parsed are reported beside it.
+    """
+    from shopmetrics.operators.uploads_merge import merge_lines, unparsed_files
+
+    raw = read_table(spark, data_dir, "upload_lines")
+    parsed = uploads.parse_upload_files(raw)
+    names = raw.select("file_id", "file_name").distinct()
+    stored = cleaning.clean_order_lines(read_table(spark, data_dir, "order_lines"))
+    merged = merge_lines(stored, parsed, names)
+    base = output or job_dir(spark, "line_table")
+    merged.write.mode("overwrite").parquet(f"{base}/lines")
+    unparsed_files(parsed, names).write.mode("overwrite").parquet(f"{base}/unparsed_files")
+    return spark.read.parquet(f"{base}/lines")
