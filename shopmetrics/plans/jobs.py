@@ -504,3 +504,28 @@ def merge_uploaded_lines(spark: SparkSession, data_dir: str, output: str | None
     merged.write.mode("overwrite").parquet(f"{base}/lines")
     unparsed_files(parsed, names).write.mode("overwrite").parquet(f"{base}/unparsed_files")
     return spark.read.parquet(f"{base}/lines")
+
+
+# -- streaming --------------------------------------------------------------------------------
+
+def stream_line_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Run the order-line upsert stream over the raw lines and return the current table."""
+    from shopmetrics.streaming import line_upsert
+
+    base = target or job_dir(spark, "stream_line_upsert", run_unique=True)
+    query = line_upsert.run_upsert(spark, table_path(data_dir, "order_lines"), f"{base}/table",
+                                   f"{base}/checkpoint")
+    query.awaitTermination()
+    return line_upsert.current_table(spark, f"{base}/table")
+
+
+def stream_monthly_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Run the stream that keeps monthly revenue current and return the last published months."""
+    from shopmetrics.streaming import line_upsert
+
+    base = target or job_dir(spark, "stream_monthly_revenue", run_unique=True)
+    headers = cleaning.clean_order_headers(read_table(spark, data_dir, "order_headers"))
+    query = line_upsert.run_upsert(spark, table_path(data_dir, "order_lines"), f"{base}/table",
+                                   f"{base}/checkpoint", headers=headers)
+    query.awaitTermination()
+    return line_upsert.latest_months(spark, f"{base}/table")
