@@ -47,8 +47,8 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> Co
     # negatives strictly below a score = all negatives - negatives at or above it
     tot = scored.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) != 1).alias("n"))
     p, n = tot.select("p").scalar(), tot.select("n").scalar()
-    below = n - F.col("cum_neg")
-    num = sc.agg(F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("u")).select("u").scalar()
+    terms = sc.select((F.col("pos") * ((n - F.col("cum_neg")) + 0.5 * F.col("neg"))).alias("_t"))
+    num = terms.agg(F.sum("_t").alias("u")).select("u").scalar()
     return F.when((p > 0) & (n > 0), num / (p * n))
 
 

@@ -134,6 +134,9 @@ def apply_fill(df: DataFrame, fills: DataFrame, numeric: Sequence[str],
     return out
 
 
+EMPTY_CATEGORY = "(empty)"
+
+
 class _FillParams(Params):
     numericCols = Param(Params._dummy(), "numericCols", "median-filled columns",
                         typeConverter=TypeConverters.toListString)
@@ -154,7 +157,9 @@ class FillMissingModel(Model, _FillParams, DefaultParamsReadable, DefaultParamsW
         nums, cats = self.getOrDefault(self.numericCols), self.getOrDefault(self.categoricalCols)
         nf, tf = self.getOrDefault(self.numberFills), self.getOrDefault(self.textFills)
         cols = {c: F.coalesce(F.col(c).cast("double"), F.lit(v)) for c, v in zip(nums, nf)}
-        cols.update({c: F.coalesce(F.col(c).cast("string"), F.lit(v)) for c, v in zip(cats, tf)})
+        # an empty text stays its own category, under a printable name
+        cols.update({c: F.when(F.col(c) == "", EMPTY_CATEGORY).otherwise(
+            F.coalesce(F.col(c).cast("string"), F.lit(v))) for c, v in zip(cats, tf)})
         return dataset.withColumns(cols)
 
 
