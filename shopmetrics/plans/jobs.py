@@ -46,6 +46,21 @@ def _raw_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
 
 
+def stored_result(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """A job result stored once per version of the raw files and read back afterwards.
+
+    ``build`` returns the DataFrame to store; jobs that consume another job's
+    output (a report of a model comparison, a ranking of scores) reuse the
+    stored copy instead of training again.
+    """
+    path = job_dir(spark, f"results/{name}/{_raw_fingerprint(spark, data_dir)}")
+    try:
+        spark.read.text(f"{path}/_SUCCESS").count()
+    except AnalysisException:
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def load_sales(spark: SparkSession, data_dir: str, as_of_year: int = 2024,
                reuse: bool = True) -> DataFrame:
     """The sales table for the raw tables in ``data_dir``.
@@ -437,7 +452,8 @@ def random_split(spark: SparkSession, data_dir: str, test_size: float = 0.2, see
 def stratified_split(spark: SparkSession, data_dir: str, test_size: float = 0.2,
                      seed: int = 42) -> DataFrame:
     labels = customers.customer_profit_label(load_sales(spark, data_dir)).select("userid", "is_profit")
-    return splits.stratified_split(labels, "is_profit", "userid", test_size, seed)
+    return splits.stratified_split(labels, "is_profit", "userid", test_size, seed).select(
+        "userid", "is_profit", "split")
 
 
 def group_split(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
@@ -447,7 +463,8 @@ def group_split(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed
 
 def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     labels = customers.customer_profit_label(load_sales(spark, data_dir)).select("userid", "is_profit")
-    return splits.stratified_folds(labels, "is_profit", "userid", k, seed)
+    return splits.stratified_folds(labels, "is_profit", "userid", k, seed).select(
+        "userid", "is_profit", "fold")
 
 
 def group_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

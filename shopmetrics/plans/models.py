@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shopmetrics.operators import customers, evaluation, profiling, splits
 from shopmetrics.operators.features import ColumnStandardizer
 from shopmetrics.plans import learning as L
-from shopmetrics.plans.jobs import load_sales
+from shopmetrics.plans.jobs import load_sales, stored_result
 from shopmetrics.session import cut_lineage, job_dir
 from shopmetrics.sources import reports
 
@@ -136,7 +136,16 @@ COMPARED = ("logistic_regression", "knn", "decision_tree", "random_forest", "gra
 
 
 def compare_models(spark: SparkSession, data_dir: str, alpha: float = 0.7) -> DataFrame:
-    """Fit ten classifiers on one customer split; a failing model is reported, not fatal."""
+    """Fit ten classifiers on one customer split; a failing model is reported, not fatal.
+
+    The comparison is stored per version of the raw files, so the metrics report
+    reads it instead of training the ten models again.
+    """
+    return stored_result(spark, data_dir, f"compare_models/alpha={alpha}",
+                         lambda: _compare_models(spark, data_dir, alpha))
+
+
+def _compare_models(spark: SparkSession, data_dir: str, alpha: float) -> DataFrame:
     from shopmetrics.operators.neighbors import knn_scores
 
     data = cut_lineage(customer_profit_data(spark, data_dir, alpha))
@@ -272,7 +281,15 @@ def clv_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchase, value and churn scores beside what happened in the next 90 days."""
+    """Purchase, value and churn scores beside what happened in the next 90 days.
+
+    The scored table is stored per version of the raw files and reused by the
+    outreach ranking.
+    """
+    return stored_result(spark, data_dir, "score_customers", lambda: _score_customers(spark, data_dir))
+
+
+def _score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     purchase = purchase_model(spark, data_dir)
     value = clv_model(spark, data_dir)
     churn = churn_model(spark, data_dir)
@@ -310,11 +327,15 @@ def top_at_risk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 # -- clustering and projection -----------------------------------------------------------------
 
-def _standardised_snapshot(spark: SparkSession, data_dir: str, complete_only: bool = False) -> DataFrame:
+def _standardised_snapshot(spark: SparkSession, data_dir: str, complete_only: bool = False,
+                           save_scaler: str | None = None) -> DataFrame:
     snap = _doubles(customers.rfm_snapshot(load_sales(spark, data_dir)), SNAPSHOT)
     if complete_only:
         snap = snap.dropna(subset=SNAPSHOT)
-    scaled = ColumnStandardizer(inputCols=SNAPSHOT, outputCols=[f"{c}__z" for c in SNAPSHOT]).fit(snap).transform(snap)
+    scaler = ColumnStandardizer(inputCols=SNAPSHOT, outputCols=[f"{c}__z" for c in SNAPSHOT]).fit(snap)
+    if save_scaler:
+        scaler.write().overwrite().save(save_scaler)
+    scaled = scaler.transform(snap)
     # a missing feature sits at the mean (0 after scaling)
     scaled = scaled.fillna(0.0, subset=[f"{c}__z" for c in SNAPSHOT])
     return VectorAssembler(inputCols=[f"{c}__z" for c in SNAPSHOT], outputCol="features").transform(scaled)
@@ -322,12 +343,12 @@ def _standardised_snapshot(spark: SparkSession, data_dir: str, complete_only: bo
 
 def customer_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """k-means on scaled snapshot features, clusters numbered by centroid recency, then frequency."""
-    data = cut_lineage(_standardised_snapshot(spark, data_dir))
+    base = job_dir(spark, "customer_clusters")
+    data = cut_lineage(_standardised_snapshot(spark, data_dir, save_scaler=f"{base}/scaler"))
     model = KMeans(k=k, seed=L.SEED, maxIter=300, featuresCol="features").fit(data)
     centers = model.clusterCenters()
     order = sorted(range(len(centers)), key=lambda i: (centers[i][0], centers[i][1], i))
     renumber = {old: new for new, old in enumerate(order)}
-    base = job_dir(spark, "customer_clusters")
     model.write().overwrite().save(f"{base}/kmeans")
     spark.createDataFrame([(renumber[i], [float(x) for x in c]) for i, c in enumerate(centers)],
                           "cluster int, centroid array<double>").write.mode("overwrite").parquet(f"{base}/centroids")
