@@ -111,10 +111,14 @@ def _rff_columns(dims: int, width: int = 100, gamma: float | None = None, seed:
     weights = rng.normal(0.0, math.sqrt(2 * g), size=(width, dims))
     offsets = rng.uniform(0, 2 * math.pi, size=width)
     x = vector_to_array(F.col("features"))
-    feats = [F.sqrt(F.lit(2.0 / width)) * F.cos(
-        sum(F.lit(float(weights[j, i])) * x.getItem(i) for i in range(dims)) + float(offsets[j]))
-        for j in range(width)]
-    return array_to_vector(F.array(*feats))
+    basis = F.array(*[F.struct(F.array(*[F.lit(float(v)) for v in weights[j]]).alias("w"),
+                               F.lit(float(offsets[j])).alias("b")) for j in range(width)])
+
+    def feature(wb):
+        dot = F.aggregate(F.zip_with(wb["w"], x, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+        return F.lit(math.sqrt(2.0 / width)) * F.cos(dot + wb["b"])
+
+    return array_to_vector(F.transform(basis, feature))
 
 
 def _svm_scores(train: DataFrame, test: DataFrame, dims: int) -> DataFrame:
