@@ -46,6 +46,10 @@ def _raw_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
 
 
+def _sales_store(spark: SparkSession, data_dir: str, as_of_year: int) -> str:
+    return job_dir(spark, f"sales_store/{_raw_fingerprint(spark, data_dir)}-{as_of_year}")
+
+
 def stored_result(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     """A job result stored once per version of the raw files and read back afterwards.
 
@@ -72,7 +76,7 @@ def load_sales(spark: SparkSession, data_dir: str, as_of_year: int = 2024,
     """
     if not reuse:
         return build_sales(spark, data_dir, as_of_year)
-    path = job_dir(spark, f"sales_store/{_raw_fingerprint(spark, data_dir)}-{as_of_year}")
+    path = _sales_store(spark, data_dir, as_of_year)
     try:
         spark.read.text(f"{path}/_SUCCESS").count()
     except AnalysisException:
@@ -97,7 +101,7 @@ def clean_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_sales_table(spark: SparkSession, data_dir: str, as_of_year: int = 2024,
                       output: str | None = None) -> DataFrame:
     """Build the sales table, store it partitioned by year, and return the stored rows."""
-    path = output or job_dir(spark, "sales")
+    path = output or _sales_store(spark, data_dir, as_of_year)
     sales_ops.write_sales(build_sales(spark, data_dir, as_of_year), path)
     return sales_ops.read_sales(spark, path)
 
