@@ -81,36 +81,36 @@ def _days(later: Column, earlier: Column) -> Column:
 
 def rfm_by_lines(sales: DataFrame) -> DataFrame:
     """Recency from the latest sale, frequency in lines, monetary value per customer."""
-    reference = sales.select(F.max("date_")).scalar()
+    as_of = sales.select(F.max("date_")).scalar()
     g = sales.where(F.col("userid").isNotNull()).groupBy("userid").agg(
         F.max("date_").alias("_last"),
         F.count("orderid").alias("frequency"),
         revenue_sum().alias("monetary"))
-    return g.select("userid", _days(reference, F.col("_last")).alias("recency_days"),
+    return g.select("userid", _days(as_of, F.col("_last")).alias("recency_days"),
                     "frequency", "monetary")
 
 
 def rfm_by_orders(sales: DataFrame) -> DataFrame:
     """Recency from the day after the latest sale, frequency in distinct orders."""
-    reference = sales.select(F.date_add(F.max("date_"), 1)).scalar()
+    as_of = sales.select(F.date_add(F.max("date_"), 1)).scalar()
     g = sales.where(F.col("userid").isNotNull()).groupBy("userid").agg(
         F.max("date_").alias("_last"),
         F.count_distinct("orderid").alias("frequency"),
         revenue_sum().alias("monetary"))
-    return g.select("userid", _days(reference, F.col("_last")).alias("recency_days"),
+    return g.select("userid", _days(as_of, F.col("_last")).alias("recency_days"),
                     "frequency", "monetary")
 
 
 def customer_profit_label(sales: DataFrame, alpha: float = 0.7) -> DataFrame:
     """rfm_by_lines plus whether the customer ever bought a profitable line."""
-    reference = sales.select(F.max("date_")).scalar()
+    as_of = sales.select(F.max("date_")).scalar()
     flag = profit_flag(F.col("totalprice"), F.col("unitprice"), F.col("amount"), alpha)
     g = sales.where(F.col("userid").isNotNull()).groupBy("userid").agg(
         F.max("date_").alias("_last"),
         F.count("orderid").alias("frequency"),
         revenue_sum().alias("monetary"),
         F.max(flag).cast("int").alias("is_profit"))
-    return g.select("userid", _days(reference, F.col("_last")).alias("recency_days"),
+    return g.select("userid", _days(as_of, F.col("_last")).alias("recency_days"),
                     "frequency", "monetary", "is_profit")
 
 

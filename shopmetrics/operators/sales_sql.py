@@ -1,7 +1,7 @@
 """DuckDB SQL that states the cleaning and sales-table rules independently.
 
 These statements are written against the raw tables registered as views
-(``order_lines``, ``order_headers``, ``shoppers``) and serve as the reference
+(``order_lines``, ``order_headers``, ``shoppers``) and state the expected
 results the Spark jobs are tested against.
 """
 
