@@ -36,8 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job outputs.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Raises when neither is set, since a local fallback would break on a
-    cluster where executors do not share the driver's disk.
+    When neither is set, the session's table warehouse, which a cluster keeps
+    on shared storage, holds a ``shopmetrics-work`` folder instead.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -45,6 +45,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return f"{warehouse.rstrip('/')}/shopmetrics-work"
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
