@@ -35,7 +35,9 @@ def current_version(df: DataFrame, key: str, latest: str | None = None,
     packed = F.struct(F.struct(*order).alias("order"), F.struct(*cols).alias("row"))
     aggs: list[Column] = [F.max(packed).alias("_best")]
     if count_as:
-        aggs.append(F.count_distinct(F.struct(*cols)).cast("int").alias(count_as))
+        # the set of distinct raw rows per key is small; collecting it keeps the
+        # whole de-duplication in one shuffle (a distinct count would add a second)
+        aggs.append(F.size(F.collect_set(F.struct(*cols))).cast("int").alias(count_as))
     grouped = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
     out = [F.col(key)] + [F.col(f"_best.row.{c}").alias(c) for c in cols if c != key]
     if count_as:
