@@ -276,3 +276,123 @@ def lag_forecast(spark: SparkSession, data_dir: str, holdout: int = 6) -> DataFr
     model = Pipeline(stages=[assembler, rf]).fit(train)
     return model.transform(test).select("month_end", F.col("revenue").alias("actual"),
                                         F.col("prediction").alias("predicted"))
+
+
+# -- order-value model with seeded random search ----------------------------------------------
+
+ORDER_FEATURES = ["total_items", "unique_items", "avg_unit_price", "month", "age", "gender_code",
+                  "region_code"]
+# Hyperparameter grids searched per model family.
+SEARCH_GRIDS = {
+    "random_forest": {"trees": [100, 200, 300, 500], "depth": [3, 5, 7, 10]},
+    "gradient_boosting": {"trees": [100, 200, 300, 500], "depth": [3, 5, 7, 10], "rate": [0.05, 0.1, 0.2]},
+}
+
+
+def order_value_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled orders after the missing-value rules, held out by whole customers."""
+    orders = customers.order_dataset(load_sales(spark, data_dir)).where(F.col("userid").isNotNull())
+    filled = orders.fillna({"usergender": "NA", "region": "NA"}).fillna(
+        0, subset=["avg_unit_price", "month", "age", "totalbasket"])
+    data = filled.select("orderid", "userid", *[F.col(c).cast("double").alias(c) for c in ORDER_FEATURES],
+                         F.col("profitable").cast("double").alias("label"))
+    return splits.group_split(data, "userid", 0.2, L.SEED)
+
+
+def _family_estimator(family: str, params: dict):
+    if family == "random_forest":
+        return L.forest(int(params["trees"]), int(params["depth"]))
+    return GBTClassifier(featuresCol="features", labelCol="label", maxIter=int(params["trees"]),
+                         maxDepth=int(params["depth"]), stepSize=float(params["rate"]), seed=L.SEED)
+
+
+def sample_candidates(grid: dict, n_iter: int, seed: int) -> list[dict]:
+    """Seeded sample without replacement of the grid's combinations (all of them if fewer)."""
+    import itertools
+    import random
+
+    keys = sorted(grid)
+    combos = [dict(zip(keys, vals)) for vals in itertools.product(*[grid[k] for k in keys])]
+    return random.Random(seed).sample(combos, min(n_iter, len(combos)))
+
+
+def random_search(spark: SparkSession, train: DataFrame, folds: DataFrame, grids: dict | None = None,
+                  n_iter: int = 30, seed: int = L.SEED) -> tuple[DataFrame, dict]:
+    """Grouped cross-validation of sampled candidates per family; accuracy per fold.
+
+    ``folds`` maps ``orderid`` to a fold number. Returns one row per candidate and
+    the best parameters per family (highest mean accuracy, first sampled on ties).
+    """
+    import json
+    import time
+
+    data = cut_lineage(train.join(folds.select("orderid", "fold"), "orderid"))
+    top_fold = data.select(F.max("fold")).first()[0]
+    k = int(top_fold) + 1 if top_fold is not None else 0
+    assembler = VectorAssembler(inputCols=ORDER_FEATURES, outputCol="features", handleInvalid="keep")
+    prepared = cut_lineage(assembler.transform(data))
+    rows, best = [], {}
+    for family, grid in (grids or SEARCH_GRIDS).items():
+        scored = []
+        for i, params in enumerate(sample_candidates(grid, n_iter, seed)):
+            fold_scores, seconds = [], []
+            for f in range(k):
+                t0 = time.time()
+                model = _family_estimator(family, params).fit(prepared.where(F.col("fold") != f))
+                seconds.append(time.time() - t0)
+                pred = model.transform(prepared.where(F.col("fold") == f))
+                acc = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+                fold_scores.append(float(acc if acc is not None else 0.0))
+            mean = sum(fold_scores) / len(fold_scores)
+            std = (sum((s - mean) ** 2 for s in fold_scores) / len(fold_scores)) ** 0.5
+            scored.append((family, i, json.dumps(params, sort_keys=True), fold_scores, mean, std,
+                           sum(seconds) / len(seconds), params))
+        for row in scored:
+            rank = 1 + sum(other[4] > row[4] for other in scored)
+            rows.append((*row[:6], rank, row[6]))
+        top = max(scored, key=lambda r: (r[4], -r[1]))
+        best[family] = top[7]
+    table = spark.createDataFrame(rows, "family string, candidate int, params string, fold_scores array<double>, "
+                                        "mean_score double, std_score double, rank int, fit_seconds double")
+    return table, best
+
+
+def _search_inputs(spark: SparkSession, data_dir: str):
+    data = cut_lineage(order_value_data(spark, data_dir))
+    train = data.where("split = 'train'")
+    folds = splits.group_folds(train.select("orderid", "userid"), "userid", 5)
+    return data, train, folds
+
+
+def order_value_search(spark: SparkSession, data_dir: str, n_iter: int = 30) -> DataFrame:
+    """Seeded random search of forest and boosting settings on grouped folds of the orders."""
+    _, train, folds = _search_inputs(spark, data_dir)
+    table, best = random_search(spark, train, folds, n_iter=n_iter)
+    base = job_dir(spark, "random_search")
+    from shopmetrics.sources.export import write_delimited
+
+    write_delimited(table.withColumn("fold_scores", F.array_join(F.col("fold_scores").cast("array<string>"), "|")),
+                    f"{base}/candidates")
+    assembler = VectorAssembler(inputCols=ORDER_FEATURES, outputCol="features", handleInvalid="keep")
+    for family, params in best.items():
+        Pipeline(stages=[assembler, _family_estimator(family, params)]).fit(train).write().overwrite().save(
+            f"{base}/best/{family}")
+    return table
+
+
+def order_value_model(spark: SparkSession, data_dir: str, n_iter: int = 30) -> DataFrame:
+    """Forest and boosting models of the above-median order label, tuned on training orders."""
+    data, train, folds = _search_inputs(spark, data_dir)
+    test = data.where("split = 'test'")
+    table, best = random_search(spark, train, folds, n_iter=n_iter)
+    assembler = VectorAssembler(inputCols=ORDER_FEATURES, outputCol="features", handleInvalid="keep")
+    base = job_dir(spark, "order_value_model")
+    rows = []
+    for family, params in best.items():
+        model = Pipeline(stages=[assembler, _family_estimator(family, params)]).fit(train)
+        model.write().overwrite().save(f"{base}/models/{family}")
+        scored = model.transform(test).withColumn("score", L.positive_probability())
+        rows.append(L.metrics_row(scored, family).withColumn("params", F.lit(str(params))))
+    result = cut_lineage(L.union_all(rows))
+    profiling.write_json_document(result, f"{base}/test_metrics")
+    return result.drop("params")
