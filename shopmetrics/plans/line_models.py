@@ -55,12 +55,16 @@ def _prepared(train: DataFrame, test: DataFrame):
 
 
 def _fit_models(names, n, tr, te):
-    fitted, rows = {}, []
-    for name in names:
-        model = _line_estimator(name, n).fit(tr)
-        scored = model.transform(te).withColumn("score", L.positive_probability())
-        fitted[name] = model
-        rows.append(L.metrics_row(scored, name))
+    """Fit the models concurrently (Spark runs jobs from several threads side by side)."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fit(name):
+        return name, _line_estimator(name, n).fit(tr)
+
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        fitted = dict(pool.map(fit, names))
+    rows = [L.metrics_row(fitted[name].transform(te).withColumn("score", L.positive_probability()), name)
+            for name in names]
     return fitted, L.union_all(rows)
 
 
@@ -147,16 +151,17 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five stratified folds over the training lines, preprocessing refitted per fold."""
     data = cut_lineage(line_data(spark, data_dir).where("split = 'train'").drop("split"))
     folds = cut_lineage(splits.stratified_folds(data, "label", "orderdetailid", k, L.SEED))
-    rows = []
-    for f in range(k):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def run_fold(f):
         train, held = folds.where(F.col("fold") != f), folds.where(F.col("fold") == f)
         prep, tr, te = _prepared(train, held)
-        n = tr.count()
-        for name in LINE_MODELS:
-            model = _line_estimator(name, n).fit(tr)
-            scored = model.transform(te).withColumn("score", L.positive_probability())
-            m = L.metrics_row(scored, name).first()
-            rows.append((name, f, m["accuracy"], m["f1"], m["auc"]))
+        fitted, table = _fit_models(LINE_MODELS, tr.count(), tr, te)
+        return [(m["model"], f, m["accuracy"], m["f1"], m["auc"]) for m in table.collect()]
+
+    # folds are independent: their fits run concurrently
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        rows = [r for fold_rows in pool.map(run_fold, range(k)) for r in fold_rows]
     table = spark.createDataFrame(rows, "model string, fold int, accuracy double, f1 double, auc double")
     means = table.groupBy("model").agg(F.lit(-1).alias("fold"), F.avg("accuracy").alias("accuracy"),
                                        F.avg("f1").alias("f1"), F.avg("auc").alias("auc"))
