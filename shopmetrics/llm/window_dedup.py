@@ -63,16 +63,19 @@ def later_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -
         "count bigint, windows array<bigint>")), "window-runs")
     place = F.struct("doc_id", "text_hash", "start")
 
-    # Runs that are equal as a whole: all but the first are repeats from end to end.
+    # Runs that are equal as a whole: all but the first are repeats from end to end. Different runs around the same
+    # anchor may still share single windows, so the first of each shows its windows.
     firsts = stored(runs.groupBy("anchor", "run").agg(F.min(place).alias("first")), "first-runs")
-    later = runs.drop("windows").join(firsts, ["anchor", "run"]).where(place != F.col("first")).select(
+    varied = firsts.groupBy("anchor").agg((F.count("*") > 1).alias("varied"))
+    runs = stored(runs.join(firsts.join(varied, "anchor"), ["anchor", "run"]).withColumn("is_first", place == F.col("first"))
+                  .where("varied or not is_first").select(
+                      "doc_id", "text_hash", "anchor", "start", "count", "is_first",
+                      F.when(F.col("is_first"), F.col("windows")).alias("windows")), "judged-runs")
+    later = runs.where("not is_first").select(
         "doc_id", "text_hash", "start", (F.col("start") + F.col("count") - 1 + window).alias("end"))
-
-    # Different runs around the same anchor may still share single windows.
-    varied = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    windows = stored(runs.join(firsts.join(varied, "anchor"), ["anchor", "run"]).where(place == F.col("first")).select(
-        "doc_id", "text_hash", "anchor", F.col("start").alias("from"), F.posexplode("windows").alias("i", "window"))
-        .select("doc_id", "text_hash", "anchor", "window", (F.col("from") + F.col("i")).alias("start")), "windows")
+    windows = runs.where("is_first").select(
+        "doc_id", "text_hash", "anchor", F.col("start").alias("from"), F.posexplode("windows").alias("i", "window")).select(
+        "doc_id", "text_hash", "anchor", "window", (F.col("from") + F.col("i")).alias("start"))
     shared = windows.groupBy("anchor", "window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     again = windows.join(shared, ["anchor", "window"]).where(place != F.col("first")).select(
         "doc_id", "text_hash", "start", (F.col("start") + window).alias("end"))
