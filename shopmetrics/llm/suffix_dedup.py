@@ -111,10 +111,12 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
     # Equal stretches repeat from end to end. One of each goes on, to be compared with the others around its anchor.
     distinct = stored(runs.groupBy("anchor", "run").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash", "start")).alias("first")), "distinct-stretches")
-    varied = distinct.groupBy("anchor").agg(F.count("*").alias("stretches")).where("stretches > 1")
+    varied = distinct.groupBy("anchor").agg(F.count("*").alias("stretches"))
     place = F.struct("doc_id", "text_hash", "start")
-    compared = stored(runs.join(distinct.join(varied, "anchor"), ["anchor", "run"]).where(place == F.col("first"))
-                      .select("anchor", "run", "stretches", "stretch"), "compared-stretches")
+    runs = stored(runs.join(distinct.join(varied, "anchor"), ["anchor", "run"]).where("copies > 1 or stretches > 1").select(
+        "doc_id", "text_hash", "anchor", "run", "start", F.octet_length("stretch").alias("size"), "copies", "stretches",
+        F.when((F.col("stretches") > 1) & (place == F.col("first")), F.col("stretch")).alias("stretch")), "judged-stretches")
+    compared = runs.where("stretch is not null")
     size = compared.agg(F.sum(F.octet_length("stretch"))).first()[0] or 0
     in_arrays = (compared.where(F.col("stretches") <= stretches_per_anchor).select("anchor", "run", "stretch")
                  .repartition(int(size // shard_bytes) + 1, "anchor").sortWithinPartitions("anchor", "run")
@@ -126,13 +128,12 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
         "anchor", "run", "start", (F.col("start") + length).alias("end"))
     parts = stored(in_arrays.unionByName(counted), "repeated-parts")
 
-    runs = runs.select("doc_id", "text_hash", "anchor", "run", "start", F.octet_length("stretch").alias("size"))
-    copied = distinct.where("copies > 1").select("anchor", "run")
-    return (runs.join(copied, ["anchor", "run"])
-            .select("doc_id", "text_hash", "start", (F.col("start") + F.col("size")).alias("end"))
-            .unionByName(runs.withColumnRenamed("start", "from").join(parts, ["anchor", "run"]).select(
-                "doc_id", "text_hash", (F.col("from") + F.col("start")).alias("start"),
-                (F.col("from") + F.col("end")).alias("end"))))
+    copied = runs.where("copies > 1").select(
+        "doc_id", "text_hash", "start", (F.col("start") + F.col("size")).alias("end"))
+    shared = runs.where("copies = 1").select("doc_id", "text_hash", "anchor", "run", F.col("start").alias("from")).join(
+        parts, ["anchor", "run"]).select("doc_id", "text_hash", (F.col("from") + F.col("start")).alias("start"),
+                                         (F.col("from") + F.col("end")).alias("end"))
+    return copied.unionByName(shared)
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, **sizes: int) -> DataFrame:
