@@ -58,8 +58,8 @@ def _induce(text: np.ndarray, small: np.ndarray, sorted_starts: np.ndarray, boun
     return order
 
 
-def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes of ``data`` (bytes), sorted by their first ``depth`` bytes at least.
+def suffix_array(data: np.ndarray) -> np.ndarray:
+    """Starts of all suffixes of ``data`` (bytes), sorted.
 
     Suffixes that begin a run smaller than what precedes it ("leftmost smaller")
     are sorted first: their substrings up to the next such start by induction,
@@ -82,7 +82,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     rank = np.empty(len(starts), np.int64)
     rank[place[order]] = np.cumsum(np.r_[False, substring[1:] != substring[:-1]])
     reach = 1
-    while reach * 2 <= depth + 2 and rank.max(initial=0) + 1 < len(rank):  # a substring advances two bytes at least
+    while rank.max(initial=0) + 1 < len(rank):
         key = rank * (len(rank) + 1)
         key[:-reach] += rank[reach:] + 1
         by_key = np.argsort(key, kind="stable")
@@ -129,7 +129,7 @@ def repeated_places(data: np.ndarray, length: int) -> np.ndarray:
     """Whether the string of ``length`` bytes at each place occurs at another place too."""
     found = np.zeros(len(data), bool)
     if len(data) > length:
-        order = suffix_array(data, length)
+        order = suffix_array(data)
         shared = common_prefixes(data, order, length)
         again = shared[order] >= length
         found[order[again]] = True
