@@ -114,7 +114,8 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
     """Classes of near-duplicate documents.
 
     ``docs`` has ``doc_id`` and ``text``. Returns a row per document:
-    ``doc_id``; ``text_hash``; ``class_id``, the smallest id among all documents
+    ``doc_id``; ``text_hash``; ``class_key``, which tells classes apart even where
+    ids repeat or are missing; ``class_id``, the smallest id among all documents
     that links connect; ``copy_id``, the smallest id among those with the same
     words; ``n_links``, the number of different texts that share ``similarity``
     or more of their n-grams with this one.
@@ -169,17 +170,17 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
                       F.coalesce("n_links", F.lit(0)).alias("n_links")))
     named = placed.groupBy("class").agg(F.min("copy_id").alias("class_id"))
     return (signed.join(placed.join(named, "class"), "key")
-            .select("doc_id", "text_hash", "class_id", "copy_id", "n_links"))
+            .select("doc_id", "text_hash", F.col("class").alias("class_key"), "class_id", "copy_id", "n_links"))
 
 
 def find_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
-    return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("text_hash")
+    return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("text_hash", "class_key")
 
 
 def drop_similar_documents(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate class: the one with the smallest id."""
-    kept = similar_documents(docs).groupBy("class_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select(
+    kept = similar_documents(docs).groupBy("class_key").agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select(
         F.col("k.doc_id").alias("kept_id"), F.col("k.text_hash").alias("kept_hash"))
     return (docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
             .join(stored(kept, "kept"), F.col("doc_id").eqNullSafe(F.col("kept_id")) &

@@ -110,7 +110,8 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
                             handleInvalid="keep").transform(ranged.withColumn("place", F.col("page_id").cast("double")))
     else:
         ranged = ranged.withColumn("shard", F.lit(0.0))
-    ordered = (ranged.select(F.col("shard").cast("int").alias("shard"), "page_id", "url", "html", "sha1", "refers_to",
+    # Pages without an id fall in no range and get a shard of their own, the last.
+    ordered = (ranged.select(F.coalesce(F.col("shard").cast("int"), F.lit(len(cuts) + 1)).alias("shard"), "page_id", "url", "html", "sha1", "refers_to",
                              F.coalesce("repeated", F.lit(False)).alias("repeated"))
                .repartitionById(len(cuts) + 2, F.col("shard"))
                .sortWithinPartitions("shard", F.col("page_id").asc_nulls_last(), "sha1", "url"))
