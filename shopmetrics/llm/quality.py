@@ -125,4 +125,8 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``judge`` keeps, with their columns as they were."""
-    return judge(docs.select(F.struct("*").alias("row"), "doc_id", "text"), labels).where("kept").select("row.*")
+    judged = judge(docs.select(F.struct("*").alias("row"), "doc_id", "text"), labels)
+    # The row number keeps the optimizer from moving the filter below the verdict, where it would repeat the whole
+    # expression for each use of an intermediate column.
+    return (judged.select("row", "kept", F.monotonically_increasing_id().alias("number"))
+            .where("kept and number >= 0").select("row.*"))
