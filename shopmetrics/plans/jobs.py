@@ -46,10 +46,19 @@ def _raw_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
 
 
+def job_dir_for(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A job's output folder for the present version of the raw files in ``data_dir``."""
+    return job_dir(spark, f"{name}/{_raw_fingerprint(spark, data_dir)}")
+
+
 def _sales_store(spark: SparkSession, data_dir: str, as_of_year: int) -> str:
     return job_dir(spark, f"sales_store/{_raw_fingerprint(spark, data_dir)}-{as_of_year}")
 
 
+# Part of the path of stored results; raise it when a change of code changes results.
+RESULTS_VERSION = 2
+
+
 def stored_result(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     """A job result stored once per version of the raw files and read back afterwards.
 
@@ -57,7 +66,7 @@ def stored_result(spark: SparkSession, data_dir: str, name: str, build) -> DataF
     output (a report of a model comparison, a ranking of scores) reuse the
     stored copy instead of training again.
     """
-    path = job_dir(spark, f"results/{name}/{_raw_fingerprint(spark, data_dir)}")
+    path = job_dir(spark, f"results/v{RESULTS_VERSION}/{name}/{_raw_fingerprint(spark, data_dir)}")
     try:
         spark.read.text(f"{path}/_SUCCESS").count()
     except AnalysisException:
@@ -402,7 +411,7 @@ def standardize(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Population z-scores of RFM features; the fitted statistics are stored for new rows."""
     rfm = customers.rfm_by_lines(load_sales(spark, data_dir))
     stats = features.scaling_stats(rfm, RFM_FEATURES)
-    path = output or job_dir(spark, "standardize/stats")
+    path = output or job_dir_for(spark, data_dir, "standardize/stats")
     stats.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     scaled = features.apply_scaling(rfm, stored, RFM_FEATURES,
@@ -418,7 +427,7 @@ def impute(spark: SparkSession, data_dir: str, output: str | None = None) -> Dat
     """Median and most-frequent fills of the order table; fill values are stored for reuse."""
     orders = customers.order_dataset(load_sales(spark, data_dir))
     fills = features.fill_values(orders, IMPUTE_NUMERIC, IMPUTE_CATEGORICAL)
-    path = output or job_dir(spark, "impute/fills")
+    path = output or job_dir_for(spark, data_dir, "impute/fills")
     fills.write.mode("overwrite").parquet(path)
     filled = features.apply_fill(orders, spark.read.parquet(path), IMPUTE_NUMERIC, IMPUTE_CATEGORICAL)
     return filled.select("orderid", *IMPUTE_NUMERIC, *IMPUTE_CATEGORICAL)
@@ -427,7 +436,7 @@ def impute(spark: SparkSession, data_dir: str, output: str | None = None) -> Dat
 def one_hot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Region indicators for every sales row; the category list is stored for new rows."""
     sales = load_sales(spark, data_dir)
-    path = output or job_dir(spark, "one_hot/regions")
+    path = output or job_dir_for(spark, data_dir, "one_hot/regions")
     features.category_list(sales, "region").write.mode("overwrite").parquet(path)
     return features.one_hot(sales, "region", "orderdetailid", spark.read.parquet(path))
 

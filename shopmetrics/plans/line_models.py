@@ -19,7 +19,7 @@ from shopmetrics.functions.cleaning import profit_flag
 from shopmetrics.operators import customers, evaluation, profiling, sales as sales_ops, splits, timeseries
 from shopmetrics.operators.neighbors import panel_neighbors
 from shopmetrics.plans import learning as L
-from shopmetrics.plans.jobs import load_sales
+from shopmetrics.plans.jobs import job_dir_for, load_sales
 from shopmetrics.session import cut_lineage, job_dir
 
 LINE_NUMERIC = ["amount", "unitprice", "age", "month"]
@@ -88,7 +88,7 @@ def line_profit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     prep, tr, te = _prepared(train, test)
     fitted, table = _fit_models(LINE_MODELS, tr.count(), tr, te)
     table = cut_lineage(table)
-    base = job_dir(spark, "line_profit_model")
+    base = job_dir_for(spark, data_dir, "line_profit_model")
     profiling.write_json_document(table, f"{base}/comparison")
     best = table.orderBy(F.col("f1").desc_nulls_last(), "model").first()["model"]
     PipelineModel(stages=[*prep.stages, fitted[best]]).write().overwrite().save(f"{base}/best_model")
@@ -133,7 +133,7 @@ def feature_importance(spark: SparkSession, data_dir: str, k: int = 15) -> DataF
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the saved best line-profit model to every sales row."""
-    path = f"{job_dir(spark, 'line_profit_model')}/best_model"
+    path = f"{job_dir_for(spark, data_dir, 'line_profit_model')}/best_model"
     try:
         model = PipelineModel.load(path)
     except Exception:  # no saved model yet: train and save one first
@@ -143,7 +143,9 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = sales.withColumns({c: F.col(c).cast("double") for c in LINE_NUMERIC})
     scored = model.transform(sales)
     prob = L.positive_probability() if "probability" in scored.columns else F.lit(None).cast("double")
-    return scored.select("orderdetailid", F.col("prediction").cast("int").alias("prediction"),
+    # A learner without probabilities decides by its own prediction.
+    return scored.select("orderdetailid", F.coalesce((prob >= 0.5).cast("int"), F.col("prediction").cast("int"))
+                         .alias("prediction"),
                          prob.alias("probability"))
 
 

@@ -85,9 +85,9 @@ def _adaboost_scores(train: DataFrame, test: DataFrame, rounds: int = 50) -> Dat
         err = pred.agg(F.sum(F.col("bw") * F.col("miss")).alias("e")).first()["e"]
         err = min(max(err or 0.0, 1e-10), 1 - 1e-10)
         alpha = math.log((1 - err) / err)
-        stumps.append((stump, alpha))
-        if err >= 0.5:
+        if err >= 0.5:  # no better than chance
             break
+        stumps.append((stump, alpha))
         # after the update the weights sum to 2 (1 - err); renormalise in the same pass
         w = (pred.withColumn("bw", F.col("bw") * F.exp(F.lit(alpha) * F.col("miss")) / (2 * (1 - err)))
              .drop("prediction", "rawPrediction", "probability", "miss"))
@@ -174,7 +174,7 @@ def _compare_models(spark: SparkSession, data_dir: str, alpha: float) -> DataFra
             row = L.metrics_row(scored, name).first()
             rows.append((name, "ok", None, row["accuracy"], row["precision"], row["recall"], row["f1"], row["auc"]))
         except Exception as exc:  # a failing model is reported and the others still run
-            rows.append((name, "failed", f"{type(exc).__name__}: {exc}"[:500], None, None, None, None, None))
+            rows.append((name, "failed", f"{type(exc).__name__}: {exc}", None, None, None, None, None))
     table = spark.createDataFrame(rows, "model string, status string, message string, accuracy double, "
                                         "precision double, recall double, f1 double, auc double")
     base = job_dir(spark, "compare_models")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,16 +30,12 @@ DASHBOARD_METRICS = {
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recompute every dashboard table from the current sales table and store each one."""
     base = output or job_dir(spark, "dashboard")
-    sales = load_sales(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    sales = load_sales(spark, data_dir)
     rows = []
-    try:
-        for name, metric in DASHBOARD_METRICS.items():
-            table = metric(sales)
-            path = f"{base}/{name}"
-            table.write.mode("overwrite").parquet(path)
-            rows.append((name, spark.read.parquet(path).count(), path))
-    finally:
-        sales.unpersist()
+    for name, metric in DASHBOARD_METRICS.items():
+        path = f"{base}/{name}"
+        metric(sales).write.mode("overwrite").parquet(path)
+        rows.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(rows, "metric string, rows long, path string")
 
 
