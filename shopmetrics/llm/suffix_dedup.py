@@ -20,7 +20,7 @@ from shopmetrics.llm.suffix_array import repeated_places
 
 LENGTH = 400
 ANCHOR = 64
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 STRETCHES_PER_ANCHOR = 2_000
 
 SPANS = "anchor bigint, run bigint, start bigint, end bigint"
