@@ -70,10 +70,11 @@ def _signatures(bands: int, rows_per_band: int):
     return sign
 
 
-def _linked(keys: list, texts: pa.Array, sides: np.ndarray, similarity: float):
+def _linked(keys: list, texts: pa.Array, sides: np.ndarray | None, earlier: np.ndarray, similarity: float):
     """Links of each text to others, and the smallest text it is linked to directly or not.
 
-    ``sides`` is 0 or 1; if both occur, only pairs of one text from each are compared.
+    With ``sides`` (0 or 1), only pairs of one text from each side count. ``earlier`` has a column of
+    hashes for each earlier band; pairs that agree in one of them are left to that band.
     """
     _, _, grams, bounds = ngram_sets(texts)
     n = len(keys)
@@ -98,7 +99,9 @@ def _linked(keys: list, texts: pa.Array, sides: np.ndarray, similarity: float):
     links = common >= similarity * (sizes[:, None] + sizes[None, :] - common)
     links &= common > 0
     np.fill_diagonal(links, False)
-    if sides.any() and not sides.all():
+    for band in earlier.T:
+        links &= band[:, None] != band[None, :]
+    if sides is not None:
         links &= sides[:, None] != sides[None, :]
     rank = np.argsort(np.argsort(np.array(keys, dtype="i8,i8"), order=("f0", "f1")))
     root = rank.copy()
@@ -122,8 +125,10 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
 
     Documents with the same words are compared once and not among each other.
     Null, empty and blank texts count as copies of one another without links.
-    Large sets of candidates are compared in blocks of ``block`` texts, so that
-    no task holds a whole set and no pair becomes a row.
+    Candidates that bands connect, directly or not, are compared as one set, or
+    band by band where that moves fewer texts, as in long chains of texts that
+    are hardly alike. Large sets are compared in blocks of ``block`` texts, so
+    that no task holds a whole set and no pair becomes a row.
     """
     bands, rows_per_band = choose_bands(similarity)
     hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
@@ -134,19 +139,29 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
     texts = stored(signed.groupBy("key", "bands").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")), "texts")
 
     in_band = texts.select("key", F.posexplode("bands").alias("band", "hash"))
-    least = in_band.groupBy("band", "hash").agg(F.min("key").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    candidates = components(in_band.join(least, ["band", "hash"]).select(F.col("key").alias("a"), "b"))
-    members = candidates.unionByName(candidates.select(F.col("root").alias("node"), "root").distinct())
-    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"))
-    members = stored(members.join(sizes, "root").join(texts.select(F.col("key").alias("node"), "first"), "node")
-                     .select("root", "parts", F.col("node").alias("key"), "first.*"), "candidates")
+    shared = in_band.groupBy("band", "hash").agg(F.min("key").alias("b"), F.count("*").alias("n")).where("n > 1")
+    in_band = stored(in_band.join(shared, ["band", "hash"]).withColumn("parts", F.ceil(F.col("n") / block).cast("int")),
+                     "shared-bands")
+    connected = components(in_band.select(F.col("key").alias("a"), "b"))
+    members = connected.unionByName(connected.select(F.col("root").alias("node"), "root").distinct()).select(
+        F.col("node").alias("key"), "root")
+    by_band = in_band.join(members, "key").select("root", "key", "band", "hash", "parts")
+    # A text is sent once to each part of its set: of the whole set, or of each of its bands.
+    sets = (members.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("whole"), F.count("*").alias("n"))
+            .join(by_band.groupBy("root").agg(F.sum("parts").alias("sent")), "root")
+            .select("root", "whole", (F.col("n") * F.col("whole") <= F.col("sent")).alias("at_once")))
+    members = members.join(sets.where("at_once"), "root").select(
+        "root", "key", F.lit(0).alias("band"), F.lit(0).cast("long").alias("hash"), F.col("whole").alias("parts")).unionByName(
+        by_band.join(sets.where("not at_once"), "root").select("root", "key", "band", "hash", "parts"))
+    members = stored(members.join(texts, "key").select(
+        "root", "band", "hash", "parts", "key", F.slice("bands", 1, F.col("band")).alias("earlier"), "first.*"), "candidates")
 
     part = F.pmod(F.xxhash64("key"), "parts").cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
         F.least(other, part).alias("i"), F.greatest(other, part).alias("j"), (part > other).cast("int").alias("side")))
     compared = (hashed.withColumnsRenamed({"doc_id": "own_id", "text_hash": "own_hash"})
                 .join(members, F.col("own_id").eqNullSafe(F.col("doc_id")) & F.col("own_hash").eqNullSafe(F.col("text_hash")))
-                .select("root", "key.*", "text", F.inline(pairs)))
+                .select("root", "band", "hash", "key.*", "earlier", "text", F.inline(pairs)))
 
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -154,13 +169,14 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
         kept = [place for place, _ in {key: (i, key) for i, key in reversed(list(enumerate(keys)))}.values()]
         table, keys = table.take(kept), [keys[i] for i in kept]
         text = table["text"].combine_chunks()
+        earlier = np.array(table["earlier"].to_pylist(), np.int64).reshape(len(keys), -1)
         links, root = _linked(keys, text.chunk(0) if isinstance(text, pa.ChunkedArray) else text,
-                              table["side"].to_numpy(), similarity)
+                              None if table["i"][0] == table["j"][0] else table["side"].to_numpy(), earlier, similarity)
         columns = np.array(keys, np.int64).reshape(-1, 2)
         return pa.table({"h1": columns[:, 0], "h2": columns[:, 1], "r1": columns[root, 0], "r2": columns[root, 1],
                          "n_links": links.astype(np.int64)})
 
-    links = stored(compared.groupBy("root", "i", "j").applyInArrow(
+    links = stored(compared.groupBy("root", "band", "hash", "i", "j").applyInArrow(
         link, "h1 bigint, h2 bigint, r1 bigint, r2 bigint, n_links bigint").where("n_links > 0"), "links")
     classes = components(links.select(F.struct("h1", "h2").alias("a"), F.struct(
         F.col("r1").alias("h1"), F.col("r2").alias("h2")).alias("b")))

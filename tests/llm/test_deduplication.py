@@ -101,6 +101,17 @@ def test_similar_documents_match_brute_force(spark, block):
     assert len(set(classes.values())) > 20
 
 
+def test_chains_are_compared_band_by_band(spark):
+    """Each text shares most words with the next one only, so the whole chain is a set of few links."""
+    words = [f"w{i * 7919 % 10007}" for i in range(900)]
+    rows = [(i, " ".join(words[i * 6:i * 6 + 100])) for i in range(130)]
+    found = near_duplicates.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), block=4).collect()
+    grams = [_grams(text) for _, text in rows]
+    expected = {i: sum(i != j and len(a & b) >= 0.8 * len(a | b) for j, b in enumerate(grams)) for i, a in enumerate(grams)}
+    assert {r.doc_id: r.n_links for r in found} == expected
+    assert {r.class_id for r in found} == {0}
+
+
 def test_one_of_each_class_stays(spark):
     rows = corpus()
     docs = spark.createDataFrame(rows, SCHEMA)
