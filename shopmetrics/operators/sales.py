@@ -137,15 +137,14 @@ def filter_iqr_outliers(sales: DataFrame) -> DataFrame:
     """Keep rows whose order total and line total lie inside the 1.5 x IQR fences."""
     qb = quantile_row(sales, "totalbasket", [0.25, 0.75], ["q1", "q3"])
     qp = quantile_row(sales, "totalprice", [0.25, 0.75], ["q1", "q3"])
-    b1, b3 = qb.select("q1").scalar(), qb.select("q3").scalar()
-    p1, p3 = qp.select("q1").scalar(), qp.select("q3").scalar()
+    basket, price = (q.select(F.struct("q1", "q3")).scalar() for q in (qb, qp))
 
     def inside(c: str, q1: Column, q3: Column) -> Column:
         v = F.col(c).cast("double")
         iqr = q3 - q1
         return v.isNotNull() & (v >= q1 - 1.5 * iqr) & (v <= q3 + 1.5 * iqr)
 
-    keep = inside("totalbasket", b1, b3) & inside("totalprice", p1, p3)
+    keep = inside("totalbasket", basket["q1"], basket["q3"]) & inside("totalprice", price["q1"], price["q3"])
     flagged = sales.withColumn("_keep", F.coalesce(keep, F.lit(False)))
     share = flagged.select(
         (F.count_if(~F.col("_keep")) / F.count("*")).cast("double")).scalar()
@@ -173,14 +172,14 @@ def resample_with_jitter(sales: DataFrame, n: int = 150000, jitter: float = 0.01
     stats = sales.select(F.count("*").alias("n"), *[
         F.stddev_samp(F.col(c).cast("double")).alias(f"sd_{c}") for c in JITTER_COLUMNS
     ], *[F.min(F.col(c)).alias(f"min_{c}") for c in JITTER_COLUMNS])
-    total = stats.select("n").scalar()
+    stats = stats.select(F.struct("*")).scalar()
     draws = (spark.range(1, n + 1).withColumnRenamed("id", "sample_no")
-             .withColumn("_pos", (F.pmod(_seeded_hash(seed, F.col("sample_no")), total) + 1)))
+             .withColumn("_pos", (F.pmod(_seeded_hash(seed, F.col("sample_no")), stats["n"]) + 1)))
     picked = draws.join(src, "_pos", "inner")
     cols = [F.col("sample_no"), F.col("orderdetailid")]
     for i, c in enumerate(JITTER_COLUMNS):
-        sd = stats.select(F.coalesce(F.col(f"sd_{c}"), F.lit(0.0))).scalar()
-        nonneg = stats.select(F.col(f"min_{c}") >= 0).scalar()
+        sd = F.coalesce(stats[f"sd_{c}"], F.lit(0.0))
+        nonneg = stats[f"min_{c}"] >= 0
         noise = _hash_normal(seed + 17 * (i + 1), F.col("sample_no")) * F.lit(jitter) * sd
         v = F.col(c).cast("double") + noise
         v = F.when(F.col(c).isNull(), None).when(F.coalesce(nonneg, F.lit(False)),

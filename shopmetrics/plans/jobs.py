@@ -56,7 +56,7 @@ def _sales_store(spark: SparkSession, data_dir: str, as_of_year: int) -> str:
 
 
 # Part of the path of stored results; raise it when a change of code changes results.
-RESULTS_VERSION = 2
+RESULTS_VERSION = 3
 
 
 def stored_result(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:

@@ -21,6 +21,8 @@ from shopmetrics.operators import evaluation
 from shopmetrics.operators.features import ColumnStandardizer, FillMissing
 
 SEED = 42
+# Trees that may grow without a limit grow to the deepest level Spark allows.
+MAX_DEPTH = 30
 
 
 def positive_probability(col: str = "probability") -> Column:
@@ -29,9 +31,10 @@ def positive_probability(col: str = "probability") -> Column:
 
 
 def balanced_weights(df: DataFrame, label: str, out: str = "weight") -> DataFrame:
-    """Add n / (classes * class rows) as a row weight (class counts are a tiny table)."""
-    counts = df.groupBy(label).agg(F.count("*").alias("_nc"))
-    n = df.select(F.count("*")).scalar()
+    """Add n / (classes * class rows) as a row weight, counted over the training rows of a ``split``."""
+    train = df.where("split = 'train'") if "split" in df.columns else df
+    counts = train.groupBy(label).agg(F.count("*").alias("_nc"))
+    n = train.select(F.count("*")).scalar()
     c = counts.select(F.count("*")).scalar()
     weights = counts.select(label, (n / (c * F.col("_nc"))).cast("double").alias(out))
     return df.join(F.broadcast(weights), label, "left")
@@ -81,9 +84,9 @@ def classifier(name: str, n_train: int, weight: str | None = None):
     if name == "logistic_regression":
         return logistic(n_train, weight)
     if name == "decision_tree":
-        return DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=10, seed=SEED)
+        return DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=MAX_DEPTH, seed=SEED)
     if name == "random_forest":
-        return forest(100, 10, weight)
+        return forest(100, MAX_DEPTH, weight)
     if name == "gradient_boosting":
         return GBTClassifier(featuresCol="features", labelCol="label", maxIter=100, maxDepth=3,
                              stepSize=0.1, seed=SEED)
@@ -94,7 +97,7 @@ def classifier(name: str, n_train: int, weight: str | None = None):
         return gbt.setWeightCol(weight) if weight else gbt
     if name == "extra_trees":
         # stand-in: a forest without bootstrap; split points are not randomised
-        return forest(100, 10, None, bootstrap=False)
+        return forest(100, MAX_DEPTH, None, bootstrap=False)
     if name == "naive_bayes":
         return NaiveBayes(featuresCol="features", labelCol="label", modelType="gaussian")
     raise ValueError(f"unknown classifier {name}")

@@ -59,7 +59,7 @@ def customer_profit_model(spark: SparkSession, data_dir: str, alpha: float = 0.7
     n = train.count()
     stages = L.preprocessing(RFM, impute=False)
     table, fitted = L.run_comparison(train, test, stages, {
-        "random_forest": lambda: L.forest(100, 10, "weight"),
+        "random_forest": lambda: L.forest(100, L.MAX_DEPTH, "weight"),
         "logistic_regression": lambda: L.logistic(n),
     })
     base = job_dir(spark, "customer_profit_model")
@@ -145,10 +145,19 @@ def compare_models(spark: SparkSession, data_dir: str, alpha: float = 0.7) -> Da
     The comparison is stored per version of the raw files, so the metrics report
     reads it instead of training the ten models again.
     """
-    return stored_result(spark, data_dir, f"compare_models/alpha={alpha}",
+    return _fitted_comparison(spark, data_dir, alpha).drop("params")
+
+
+def _fitted_comparison(spark: SparkSession, data_dir: str, alpha: float = 0.7) -> DataFrame:
+    """The comparison with the parameters (``params``) that each model was fitted with."""
+    return stored_result(spark, data_dir, f"compare_models/depth={L.MAX_DEPTH}/alpha={alpha}",
                          lambda: _compare_models(spark, data_dir, alpha))
 
 
+def _parameters(fitted) -> dict[str, str]:
+    return {param.name: str(value) for param, value in fitted.extractParamMap().items()}
+
+
 def _compare_models(spark: SparkSession, data_dir: str, alpha: float) -> DataFrame:
     from shopmetrics.operators.neighbors import knn_scores
 
@@ -161,33 +170,34 @@ def _compare_models(spark: SparkSession, data_dir: str, alpha: float) -> DataFra
     for name in COMPARED:
         try:
             if name == "knn":
-                scored = knn_scores(tr, te, "features", "userid", k=5)
+                scored, params = knn_scores(tr, te, "features", "userid", k=5), {"k": "5"}
             elif name == "adaboost":
-                scored = _adaboost_scores(tr, te)
+                scored, params = _adaboost_scores(tr, te, rounds=50), {"rounds": "50", "maxDepth": "1"}
             elif name == "svm":
-                scored = _svm_scores(tr, te, len(RFM))
+                scored, params = _svm_scores(tr, te, len(RFM)), _parameters(L.linear_svc(n))
             else:
                 model = L.classifier(name, n, "weight").fit(tr)
-                scored = model.transform(te)
+                scored, params = model.transform(te), _parameters(model)
                 scored = scored.withColumn("score", L.positive_probability() if "probability" in scored.columns
                                            else F.col("prediction"))
             row = L.metrics_row(scored, name).first()
-            rows.append((name, "ok", None, row["accuracy"], row["precision"], row["recall"], row["f1"], row["auc"]))
+            rows.append((name, "ok", None, row["accuracy"], row["precision"], row["recall"], row["f1"], row["auc"],
+                         params))
         except Exception as exc:  # a failing model is reported and the others still run
-            rows.append((name, "failed", f"{type(exc).__name__}: {exc}", None, None, None, None, None))
+            rows.append((name, "failed", f"{type(exc).__name__}: {exc}", None, None, None, None, None, None))
     table = spark.createDataFrame(rows, "model string, status string, message string, accuracy double, "
-                                        "precision double, recall double, f1 double, auc double")
+                                        "precision double, recall double, f1 double, auc double, "
+                                        "params map<string,string>")
     base = job_dir(spark, "compare_models")
-    profiling.write_json_document(table, f"{base}/comparison")
+    profiling.write_json_document(table.drop("params"), f"{base}/comparison")
+    table.unpivot(["model"], list(reports.METRICS), "metric", "value").write.mode("overwrite").parquet(f"{base}/metrics")
     return table
 
 
 def write_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the comparison's metrics and parameters as JSON and read them back in long form."""
-    table = compare_models(spark, data_dir).withColumn(
-        "params", F.create_map(F.lit("seed"), F.lit(str(L.SEED)), F.lit("features"), F.lit(",".join(RFM))))
     path = job_dir(spark, "write_metrics/report")
-    reports.write_metrics_report(table, path)
+    reports.write_metrics_report(_fitted_comparison(spark, data_dir), path)
     return reports.read_metrics_report(spark, path)
 
 
@@ -200,7 +210,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = data.where("split = 'train'"), data.where("split = 'test'")
     n = train.count()
     fits = {f"customer_profit/{k}": (Pipeline(stages=[*L.preprocessing(RFM, impute=False), est]).fit(train), test)
-            for k, est in (("random_forest", L.forest(100, 10, "weight")), ("logistic_regression", L.logistic(n)))}
+            for k, est in (("random_forest", L.forest(100, L.MAX_DEPTH, "weight")), ("logistic_regression", L.logistic(n)))}
     fits.update(line_profit_fits(spark, data_dir))
     base = job_dir(spark, "model_roundtrip", run_unique=True)
     for name, (model, rows_in) in fits.items():
@@ -259,7 +269,7 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     data = cut_lineage(snapshot_data(spark, data_dir).withColumn("label", F.col("churn90").cast("double")))
     data = L.balanced_weights(splits.stratified_split(data, "label", "userid", 0.3, L.SEED), "label")
     train = data.where("split = 'train'")
-    model = Pipeline(stages=[*L.preprocessing(SNAPSHOT), L.forest(200, 10, "weight")]).fit(train)
+    model = Pipeline(stages=[*L.preprocessing(SNAPSHOT), L.forest(200, L.MAX_DEPTH, "weight")]).fit(train)
     _save(model, job_dir(spark, "churn_model/model"))
     scored = model.transform(data)
     prob = _one_class_safe(scored, train)

@@ -91,7 +91,7 @@ def retrain_on_upload(spark: SparkSession, data_dir: str, alpha: float = 0.7) ->
     train, test = data.where("split = 'train'"), data.where("split = 'test'")
     n = train.count()
     table, fitted = L.run_comparison(train, test, L.preprocessing(RFM, impute=False), {
-        "random_forest": lambda: L.forest(100, 10, "weight"),
+        "random_forest": lambda: L.forest(100, L.MAX_DEPTH, "weight"),
         "logistic_regression": lambda: L.logistic(n),
     })
     for name, model in fitted.items():

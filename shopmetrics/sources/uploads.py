@@ -8,24 +8,13 @@ the last column, and a repair against the known header of the file's kind.
 
 All steps are Spark jobs over the line table: per-file facts (encoding,
 delimiter, header) are one grouped aggregation joined back on the file key,
-and fields are split per line. Only the quote-aware split, a character state
-machine, runs as a vectorised pandas UDF.
+and fields are split per line.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType
-
-# Ship this module's functions to Python workers by value, so executors need
-# no installed copy of the package to run the split below.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BOM = "\ufeff"
 
@@ -111,40 +100,22 @@ def detect_delimiters(upload_lines: DataFrame) -> DataFrame:
                         "encoding", F.col("lines").cast("bigint"))
 
 
-def split_quoted(text: str, delim: str) -> list[str]:
+def split_quoted(text: Column, delim: Column) -> Column:
     """Split one line at delimiters outside double quotes.
 
     A quote toggles the quoted state, '""' inside quotes is one '"', and an
     unclosed quote runs to the end of the line. Quote characters that open or
-    close a quoted stretch are dropped.
+    close a quoted stretch are dropped. Delimiters to split at become line
+    breaks first, which no line contains.
     """
-    fields, cur, quoted, i, n = [], [], False, 0, len(text)
-    while i < n:
-        ch = text[i]
-        if quoted:
-            if ch == '"':
-                if i + 1 < n and text[i + 1] == '"':
-                    cur.append('"')
-                    i += 1
-                else:
-                    quoted = False
-            else:
-                cur.append(ch)
-        elif ch == '"':
-            quoted = True
-        elif ch == delim:
-            fields.append("".join(cur))
-            cur = []
-        else:
-            cur.append(ch)
-        i += 1
-    fields.append("".join(cur))
-    return fields
-
-
-@pandas_udf(ArrayType(StringType()))
-def split_quoted_udf(text: pd.Series, delim: pd.Series) -> pd.Series:
-    return pd.Series([None if t is None else split_quoted(t, d) for t, d in zip(text, delim)])
+    parts = F.split(text, '"', -1)
+
+    def mark(part: Column, i: Column) -> Column:
+        inner = (i > 0) & (i < F.size(parts) - 1)
+        return (F.when(i % 2 == 1, part).when(inner & (part == ""), '"')
+                .otherwise(F.replace(part, delim, F.lit("\n"))))
+
+    return F.split(F.array_join(F.transform(parts, mark), ""), "\n", -1)
 
 
 def conform_name(name: Column) -> Column:
@@ -185,7 +156,7 @@ def parse_upload_files(upload_lines: DataFrame) -> DataFrame:
     lines = _with_delimiter(upload_lines)
     headers = file_headers(lines)
     data = lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
-    split = data.withColumn("_f", split_quoted_udf(F.col("text"), F.col("delimiter")))
+    split = data.withColumn("_f", split_quoted(F.col("text"), F.col("delimiter")))
     rows = split.join(headers, "file_id").where(F.size("_f") <= F.size("names"))
     return _long(rows, "_f", "names")
 
@@ -216,7 +187,7 @@ def repair_with_header(upload_lines: DataFrame) -> DataFrame:
     plain = _plain_split(F.col("text"), F.col("delimiter"))
     data = data.withColumn("_plain", plain)
     needs_quotes = F.size("_plain") != F.size("names")
-    quoted = data.where(needs_quotes).withColumn("_f", split_quoted_udf(F.col("text"), F.col("delimiter")))
+    quoted = data.where(needs_quotes).withColumn("_f", split_quoted(F.col("text"), F.col("delimiter")))
     simple = data.where(~needs_quotes).withColumn("_f", F.col("_plain"))
     rows = simple.unionByName(quoted)
     return _long(rows, "_f", "names")
