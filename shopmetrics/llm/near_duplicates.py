@@ -145,14 +145,14 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
     connected = components(in_band.select(F.col("key").alias("a"), "b"))
     members = connected.unionByName(connected.select(F.col("root").alias("node"), "root").distinct()).select(
         F.col("node").alias("key"), "root")
-    by_band = in_band.join(members, "key").select("root", "key", "band", "hash", "parts")
     # A text is sent once to each part of its set: of the whole set, or of each of its bands.
     sets = (members.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("whole"), F.count("*").alias("n"))
-            .join(by_band.groupBy("root").agg(F.sum("parts").alias("sent")), "root")
+            .join(in_band.join(members, "key").groupBy("root").agg(F.sum("parts").alias("sent")), "root")
             .select("root", "whole", (F.col("n") * F.col("whole") <= F.col("sent")).alias("at_once")))
-    members = members.join(sets.where("at_once"), "root").select(
+    members = members.join(sets, "root")
+    members = members.where("at_once").select(
         "root", "key", F.lit(0).alias("band"), F.lit(0).cast("long").alias("hash"), F.col("whole").alias("parts")).unionByName(
-        by_band.join(sets.where("not at_once"), "root").select("root", "key", "band", "hash", "parts"))
+        in_band.join(members.where("not at_once"), "key").select("root", "key", "band", "hash", "parts"))
     members = stored(members.join(texts, "key").select(
         "root", "band", "hash", "parts", "key", F.slice("bands", 1, F.col("band")).alias("earlier"), "first.*"), "candidates")
 
