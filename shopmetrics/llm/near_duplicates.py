@@ -149,7 +149,8 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
     sets = (members.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("whole"), F.count("*").alias("n"))
             .join(in_band.join(members, "key").groupBy("root").agg(F.sum("parts").alias("sent")), "root")
             .select("root", "whole", (F.col("n") * F.col("whole") <= F.col("sent")).alias("at_once")))
-    members = members.join(sets, "root")
+    # Stored first, so that the join can split the members of a large set.
+    members = members.join(stored(sets, "sets"), "root")
     members = members.where("at_once").select(
         "root", "key", F.lit(0).alias("band"), F.lit(0).cast("long").alias("hash"), F.col("whole").alias("parts")).unionByName(
         in_band.join(members.where("not at_once"), "key").select("root", "key", "band", "hash", "parts"))
