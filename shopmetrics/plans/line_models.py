@@ -217,7 +217,9 @@ def _panel_split(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = timeseries.region_item_panel(load_sales(spark, data_dir)).withColumn(
         "label", F.col("revenue").cast("double"))
     keyed = panel.withColumn("panel_key", F.concat_ws("|", *[F.col(c).cast("string") for c in PANEL_KEY]))
-    return splits.random_split(keyed, "panel_key", 0.2, L.SEED)
+    split = splits.random_split(keyed, "panel_key", 0.2, L.SEED)
+    # Typed from here on, so that ties put month 9 before month 10.
+    return split.withColumn("panel_key", F.struct(*PANEL_KEY))
 
 
 def _panel_linear(train: DataFrame):

@@ -61,3 +61,14 @@ def test_trend_example(spark):
     df = spark.createDataFrame(rows, "region string, date_ date, totalprice decimal(18,2)")
     r = region_forecast(df).collect()[0]
     assert abs(r.trend - 10) < 1e-9 and abs(r.forecast_3m - 150) < 1e-6 and abs(r.forecast_6m - 390) < 1e-6
+
+
+def test_partners_of_baskets_cut_into_blocks(spark):
+    from collections import Counter
+
+    from shopmetrics.operators.baskets import co_occurrence
+
+    baskets = [(1, list("abcdefg")), (2, list("ab")), (3, ["a"]), (4, [])]
+    found = co_occurrence(spark.createDataFrame(baskets, "orderid long, items array<string>"), k=7, block=3).collect()
+    wanted = Counter((a, b) for _, items in baskets for a in items for b in items)
+    assert {(r.item, r.partner): r.orders for r in found} == wanted and len(found) == len(wanted)
