@@ -1,55 +1,82 @@
-"""Merging order lines from uploaded detail files into the typed line table."""
+"""Merging rows from uploaded files into the typed tables of order lines, order headers and shoppers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.cleaning import blank_to_null, parse_money, parse_quantity, trim_ws
+from shopmetrics.functions.cleaning import (blank_to_null, parse_day_first_date, parse_money, parse_quantity,
+                                            sanitize_text, trim_ws)
+from shopmetrics.operators.cleaning import SHOPPER_TEXT
 from shopmetrics.sources.uploads import KNOWN_HEADERS
 
 LINE_COLUMNS = ("orderdetailid", "orderid", "amount", "unitprice", "totalprice", "itemid", "itemcode")
 
 
-def _detail_files(names: DataFrame) -> DataFrame:
+def _files_of_kind(names: DataFrame, kind: str) -> DataFrame:
     base = F.element_at(F.split("file_name", "/", -1), -1)
-    return names.where(base.startswith("details_")).select("file_id")
+    return names.where(base.startswith(f"{kind}_")).select("file_id")
 
 
-def uploaded_lines(parsed: DataFrame, names: DataFrame) -> DataFrame:
-    """Typed order lines from the parsed detail files, one per (file, line)."""
-    details = parsed.join(_detail_files(names), "file_id", "left_semi")
-    wanted = KNOWN_HEADERS["details"]
-    wide = (details.where(F.col("column_name").isin(*wanted))
+def _wide_rows(parsed: DataFrame, names: DataFrame, kind: str) -> DataFrame:
+    """Rows of the files of one kind with that kind's columns as text; absent columns are null."""
+    wanted = KNOWN_HEADERS[kind]
+    rows = parsed.join(_files_of_kind(names, kind), "file_id", "left_semi")
+    return (rows.where(F.col("column_name").isin(*wanted))
             .groupBy("file_id", "line_no").pivot("column_name", wanted).agg(F.first("value")))
 
-    def key(c: str):
-        return trim_ws(F.col(c)).try_cast("bigint")
 
-    typed = wide.select(
+def _key(c: str) -> Column:
+    return trim_ws(F.col(c)).try_cast("bigint")
+
+
+def uploaded_lines(parsed: DataFrame, names: DataFrame) -> DataFrame:
+    """Typed order lines from the parsed detail files, one per (file, line)."""
+    typed = _wide_rows(parsed, names, "details").select(
         "file_id", "line_no",
-        key("ORDERDETAILID").alias("orderdetailid"), key("ORDERID").alias("orderid"),
+        _key("ORDERDETAILID").alias("orderdetailid"), _key("ORDERID").alias("orderid"),
         parse_quantity("AMOUNT").alias("amount"), parse_money("UNITPRICE").alias("unitprice"),
-        parse_money("TOTALPRICE").alias("totalprice"), key("ITEMID").alias("itemid"),
+        parse_money("TOTALPRICE").alias("totalprice"), _key("ITEMID").alias("itemid"),
         blank_to_null(trim_ws("ITEMCODE")).alias("itemcode"))
     return typed.where(F.col("orderdetailid").isNotNull())
 
 
-def merge_lines(stored: DataFrame, parsed: DataFrame, names: DataFrame) -> DataFrame:
-    """Stored current lines overridden by uploads of the same key (latest file and line win)."""
-    up = uploaded_lines(parsed, names)
-    latest = up.groupBy("orderdetailid").agg(F.max_by(
-        F.struct(*[F.col(c) for c in LINE_COLUMNS[1:]]), F.struct("file_id", "line_no")).alias("u"))
-    uploads = latest.select("orderdetailid", *[F.col(f"u.{c}").alias(c) for c in LINE_COLUMNS[1:]],
-                            F.lit("upload").alias("source"))
-    table = stored.select(*LINE_COLUMNS, F.lit("table").alias("source"))
-    kept = table.join(uploads.select("orderdetailid"), "orderdetailid", "left_anti")
+def uploaded_headers(parsed: DataFrame, names: DataFrame) -> DataFrame:
+    """Typed order headers from the parsed order files, one per (file, line)."""
+    typed = _wide_rows(parsed, names, "orders").select(
+        "file_id", "line_no", _key("ORDERID").alias("orderid"), sanitize_text("BRANCH_ID").alias("branch_id"),
+        parse_day_first_date("DATE_").alias("date_"), _key("USERID").alias("userid"),
+        sanitize_text("NAMESURNAME").alias("namesurname"), parse_money("TOTALBASKET").alias("totalbasket"))
+    return typed.where(F.col("orderid").isNotNull())
+
+
+def uploaded_shoppers(parsed: DataFrame, names: DataFrame) -> DataFrame:
+    """Typed customer records from the parsed customer files, one per (file, line)."""
+    typed = _wide_rows(parsed, names, "customers").select(
+        "file_id", "line_no", _key("USERID").alias("userid"),
+        parse_day_first_date("USERBIRTHDATE").alias("userbirthdate"),
+        *[sanitize_text(c.upper()).alias(c) for c in SHOPPER_TEXT])
+    return typed.where(F.col("userid").isNotNull())
+
+
+def merge_rows(stored: DataFrame, uploaded: DataFrame, key: str) -> DataFrame:
+    """Stored rows replaced by uploaded rows of the same key (latest file and line win), with their source."""
+    columns = [c for c in uploaded.columns if c not in ("file_id", "line_no", key)]
+    latest = uploaded.groupBy(key).agg(F.max_by(F.struct(*columns), F.struct("file_id", "line_no")).alias("u"))
+    uploads = latest.select(key, *[F.col(f"u.{c}").alias(c) for c in columns], F.lit("upload").alias("source"))
+    table = stored.select(key, *columns, F.lit("table").alias("source"))
+    kept = table.join(uploads.select(key), key, "left_anti")
     return kept.unionByName(uploads)
 
 
+def merge_lines(stored: DataFrame, parsed: DataFrame, names: DataFrame) -> DataFrame:
+    """Stored current lines overridden by uploads of the same key."""
+    return merge_rows(stored, uploaded_lines(parsed, names), "orderdetailid").select(*LINE_COLUMNS, "source")
+
+
 def unparsed_files(parsed: DataFrame, names: DataFrame) -> DataFrame:
     """Detail files that yielded no line with a readable line key."""
     with_rows = parsed.where((F.col("column_name") == "ORDERDETAILID")
                              & trim_ws(F.col("value")).try_cast("bigint").isNotNull()).select("file_id").distinct()
-    return (_detail_files(names).join(with_rows, "file_id", "left_anti")
+    return (_files_of_kind(names, "details").join(with_rows, "file_id", "left_anti")
             .join(names, "file_id").select("file_id", "file_name"))

@@ -60,24 +60,26 @@ def eda_report(spark: SparkSession, data_dir: str, alpha: float = 0.7) -> DataFr
 
 
 def retrain_on_upload(spark: SparkSession, data_dir: str, alpha: float = 0.7) -> DataFrame:
-    """Rebuild sales with uploaded order lines merged in, then retrain the customer profit model.
+    """Rebuild sales with all uploaded rows merged in, then retrain the customer profit model.
 
-    Uploaded detail files override stored lines of the same key; headers and
-    customers come from the stored tables. Returns the new model comparison.
+    Uploaded order lines, order headers and customer records replace stored rows
+    of the same key. Returns the new model comparison.
     """
-    from shopmetrics.operators.uploads_merge import LINE_COLUMNS, merge_lines
+    from shopmetrics.operators import uploads_merge as merge
     from shopmetrics.plans import learning as L
     from shopmetrics.plans.models import RFM, _doubles
     from shopmetrics.operators import splits
     from shopmetrics.session import cut_lineage
 
     raw = read_table(spark, data_dir, "upload_lines")
-    parsed = uploads.parse_upload_files(raw)
+    parsed = cut_lineage(uploads.parse_upload_files(raw))
     names = raw.select("file_id", "file_name").distinct()
     stored = cleaning.clean_order_lines(read_table(spark, data_dir, "order_lines"))
-    lines = merge_lines(stored, parsed, names).select(*LINE_COLUMNS)
-    headers = cleaning.clean_order_headers(read_table(spark, data_dir, "order_headers")).drop("loaded_at")
-    shoppers = cleaning.clean_shoppers(read_table(spark, data_dir, "shoppers")).drop("records", "namesurname")
+    lines = merge.merge_lines(stored, parsed, names).drop("source")
+    headers = merge.merge_rows(cleaning.clean_order_headers(read_table(spark, data_dir, "order_headers")),
+                               merge.uploaded_headers(parsed, names), "orderid").drop("source")
+    shoppers = merge.merge_rows(cleaning.clean_shoppers(read_table(spark, data_dir, "shoppers")),
+                                merge.uploaded_shoppers(parsed, names), "userid").drop("source", "namesurname")
     joined = lines.join(headers, "orderid", "left").join(shoppers, "userid", "left")
     sales = joined.select("*", F.year("date_").alias("year"), F.month("date_").alias("month"),
                           (F.lit(2024) - F.year("userbirthdate")).cast("int").alias("age")).select(

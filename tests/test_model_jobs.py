@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pytest
 
-from shopmetrics.plans import jobs, models
+from shopmetrics.plans import jobs, learning, models, reports as reports_plan
+from shopmetrics.session import job_dir
 from shopmetrics.sources import reports
 
 
@@ -76,3 +78,27 @@ def test_metrics_report_keeps_fitted_parameters(spark, tmp_path):
     assert float(written[0]["params"]["regParam"]) == pytest.approx(0.1)
     found = {(r.model, r.metric): r.value for r in reports.read_metrics_report(spark, str(tmp_path / "report")).collect()}
     assert len(found) == 5 and found["logistic_regression", "auc"] is None
+
+
+def test_retraining_uses_every_kind_of_upload(spark, folder, tmp_path, monkeypatch):
+    forest = learning.forest
+    monkeypatch.setattr(learning, "forest", lambda trees, depth, weight: forest(2, 3, weight))  # only the data matters here
+    for table in ("order_lines", "order_headers", "shoppers"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{folder}/{table}.parquet")
+    old = jobs.load_sales(spark, folder).where("userid is not null and city is not null").orderBy("orderdetailid").first()
+    # Made-up uploads: the order moves to a new customer, whose record comes with them; the old customer moves.
+    files = {"in/orders_1.csv": ["ORDERID;BRANCH_ID;DATE_;USERID;NAMESURNAME;TOTALBASKET",
+                                 f"{old.orderid};BR9999;05/01/2020;987654321;Test Person;12,50"],
+             "in/customers_1.csv": ["USERID;USERGENDER;USERBIRTHDATE;CITY", "987654321;K;01/02/1990;Testville",
+                                    f"{old.userid};E;01/02/1980;Oldtown"]}
+    rows = [(i, name, n + 1, line.encode()) for i, (name, lines) in enumerate(files.items())
+            for n, line in enumerate(lines)]
+    spark.createDataFrame(rows, "file_id long, file_name string, line_no int, raw binary").write.parquet(
+        str(tmp_path / "upload_lines.parquet"))
+    table = reports_plan.retrain_on_upload(spark, str(tmp_path)).collect()
+    assert {r.model for r in table} == {"random_forest", "logistic_regression"}
+    sales = spark.read.parquet(f"{job_dir(spark, 'retrain_on_upload')}/sales")
+    moved = sales.where(f"orderid = {old.orderid}").select("branch_id", "userid", "city", "age", "totalbasket").distinct()
+    assert [tuple(r) for r in moved.collect()] == [("BR9999", 987654321, "Testville", 34, Decimal("12.50"))]
+    assert {r.city for r in sales.where(f"userid = {old.userid}").collect()} <= {"Oldtown"}
+    assert sales.count() == jobs.load_sales(spark, folder).count()
