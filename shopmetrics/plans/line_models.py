@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.cleaning import profit_flag
 from shopmetrics.operators import customers, evaluation, profiling, sales as sales_ops, splits, timeseries
+from shopmetrics.operators.line_neighbors import LineNeighbors
 from shopmetrics.operators.neighbors import panel_neighbors
 from shopmetrics.plans import learning as L
 from shopmetrics.plans.jobs import job_dir_for, load_sales
@@ -24,7 +25,7 @@ from shopmetrics.session import cut_lineage, job_dir
 
 LINE_NUMERIC = ["amount", "unitprice", "age", "month"]
 LINE_CATEGORICAL = ["city", "district", "itemcode", "branch_id"]
-LINE_MODELS = ("logistic_regression", "decision_tree", "random_forest", "gradient_boosting")
+LINE_MODELS = ("logistic_regression", "knn", "decision_tree", "random_forest", "gradient_boosting")
 
 
 def line_data(spark: SparkSession, data_dir: str, alpha: float = 0.7) -> DataFrame:
@@ -39,6 +40,9 @@ def line_data(spark: SparkSession, data_dir: str, alpha: float = 0.7) -> DataFra
 def _line_estimator(name: str, n: int):
     if name == "logistic_regression":
         return L.logistic(n)
+    if name == "knn":
+        return LineNeighbors(numberCols=[f"{c}__z" for c in LINE_NUMERIC],
+                             codeCols=[f"{c}__idx" for c in LINE_CATEGORICAL], keyCol="orderdetailid", k=5)
     if name == "decision_tree":
         return DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=10, seed=L.SEED)
     if name == "random_forest":
@@ -63,8 +67,10 @@ def _fit_models(names, n, tr, te):
 
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         fitted = dict(pool.map(fit, names))
-    rows = [L.metrics_row(fitted[name].transform(te).withColumn("score", L.positive_probability()), name)
-            for name in names]
+    # Metrics read the scores several times, which must not search the neighbours again.
+    scored = {name: cut_lineage(fitted[name].transform(te).select(
+        "label", "prediction", L.positive_probability().alias("score"))) for name in names}
+    rows = [L.metrics_row(scored[name], name) for name in names]
     return fitted, L.union_all(rows)
 
 
