@@ -44,7 +44,7 @@ def _line_estimator(name: str, n: int):
         return LineNeighbors(numberCols=[f"{c}__z" for c in LINE_NUMERIC],
                              codeCols=[f"{c}__idx" for c in LINE_CATEGORICAL], keyCol="orderdetailid", k=5)
     if name == "decision_tree":
-        return DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=10, seed=L.SEED)
+        return DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=L.MAX_DEPTH, seed=L.SEED)
     if name == "random_forest":
         return L.forest(200, 12)
     if name == "gradient_boosting":
@@ -189,7 +189,7 @@ def high_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     n = train.count()
     table, _ = L.run_comparison(train, test, L.preprocessing(numeric, categorical), {
         "logistic_regression": lambda: L.logistic(n),
-        "random_forest": lambda: L.forest(100, 10),
+        "random_forest": lambda: L.forest(100, L.MAX_DEPTH),
     })
     table = cut_lineage(table)
     profiling.write_json_document(table, f"{job_dir(spark, 'high_value_model')}/comparison")

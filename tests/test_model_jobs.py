@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from shopmetrics.plans import jobs, learning, models, reports as reports_plan
+from shopmetrics.plans import jobs, learning, line_models, models, reports as reports_plan
 from shopmetrics.session import job_dir
 from shopmetrics.sources import reports
 
@@ -80,6 +80,18 @@ def test_metrics_report_keeps_fitted_parameters(spark, tmp_path):
     assert len(found) == 5 and found["logistic_regression", "auc"] is None
 
 
+def test_trees_without_a_set_depth_grow_fully(spark, folder, monkeypatch):
+    depths = {"decision_tree": line_models._line_estimator("decision_tree", 1).getMaxDepth()}
+
+    def compare(train, test, stages, makers):
+        depths["random_forest"] = makers["random_forest"]().getMaxDepth()
+        return spark.createDataFrame([("random_forest", 1.0)], "model string, f1 double"), {}
+
+    monkeypatch.setattr(learning, "run_comparison", compare)
+    line_models.high_value_model(spark, folder)
+    assert depths == {"decision_tree": learning.MAX_DEPTH, "random_forest": learning.MAX_DEPTH}
+
+
 def test_retraining_uses_every_kind_of_upload(spark, folder, tmp_path, monkeypatch):
     forest = learning.forest
     monkeypatch.setattr(learning, "forest", lambda trees, depth, weight: forest(2, 3, weight))  # only the data matters here
