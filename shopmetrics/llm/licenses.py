@@ -37,6 +37,18 @@ SENTENCES = {
     22: "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
         "option) any later version.",
+    23: "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at "
+        "your option) any later version.",
+    24: "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
+    25: "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
+    26: "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
     30: "Licensed under CC BY-NC 4.0.",
     31: "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     32: "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
@@ -50,6 +62,48 @@ SENTENCES = {
     43: "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
         "promote products derived from this software without specific prior written permission.",
     50: "All rights reserved.",
+    # The version number behind "v." counts as a sentence of its own.
+    60: "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    61: "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    62: "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    63: "This is free and unencumbered software released into the public domain.",
+}
+
+# Names that short notices give a licence, as in "Licensed under the MIT License." The first is its SPDX identifier.
+NAMES = {
+    100: ("Apache-2.0", "Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0"),
+    101: ("MIT", "MIT License"),
+    102: ("BSD-3-Clause", "BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
+    103: ("BSD-2-Clause", "BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    104: ("GPL-3.0", "GPL-3.0-only", "GPLv3", "GNU GPLv3", "GNU GPL v3", "GNU GPL v3.0", "GNU General Public License v3.0",
+          "GNU General Public License, version 3", "GNU General Public License version 3.0"),
+    105: ("GPL-2.0", "GPL-2.0-only", "GPLv2", "GNU GPLv2", "GNU GPL v2", "GNU GPL v2.0", "GNU General Public License v2.0",
+          "GNU General Public License, version 2", "GNU General Public License version 2.0"),
+    106: ("GPL-3.0-or-later",),
+    107: ("GPL-2.0-or-later",),
+    108: ("LGPL-3.0", "LGPL-3.0-only", "LGPLv3", "GNU LGPLv3", "GNU LGPL v3", "GNU Lesser General Public License v3.0",
+          "GNU Lesser General Public License, version 3"),
+    109: ("LGPL-2.1", "LGPL-2.1-only", "LGPLv2.1", "GNU LGPL v2.1", "GNU Lesser General Public License v2.1",
+          "GNU Lesser General Public License, version 2.1"),
+    110: ("LGPL-3.0-or-later",),
+    111: ("LGPL-2.1-or-later",),
+    112: ("AGPL-3.0", "AGPL-3.0-only", "AGPLv3", "GNU AGPLv3", "GNU AGPL v3", "GNU Affero General Public License v3.0",
+          "GNU Affero General Public License, version 3"),
+    113: ("AGPL-3.0-or-later",),
+    114: ("MPL-2.0", "MPL 2.0", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0"),
+    115: ("ISC", "ISC License"),
+    116: ("Unlicense", "The Unlicense"),
+    117: ("CC0-1.0", "CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal"),
+    118: ("CC-BY-4.0", "CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
+    119: ("CC-BY-SA-4.0", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    120: ("CC-BY-NC-4.0", "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    121: ("CC-BY-ND-4.0", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    122: ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0",
+          "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    123: ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0",
+          "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
 }
 
 # Licences and the run of sentences that states each. The first rule that
@@ -70,27 +124,47 @@ RULES = [
     ("CC-BY-SA-4.0", (33,)),
     ("CC-BY-4.0", (31,)),
     ("proprietary", (50,)),
+    ("LGPL-2.1-or-later", (23,)),
+    ("LGPL-3.0-or-later", (24,)),
+    ("LGPL-3.0-or-later", (26,)),
+    ("AGPL-3.0-or-later", (25,)),
+    ("MPL-2.0", (60,)),
+    ("ISC", (61,)),
+    ("ISC", (62,)),
+    ("Unlicense", (63,)),
+    *[(names[0], (number,)) for number, names in NAMES.items()],
 ]
 
 # Every known sentence holds one of these; other texts need no closer look.
-_SIGNS = ("licen", "copyright", "redistribution", "rights reserved")
+_SIGNS = ("licen", "copyright", "redistribution", "rights reserved", "public domain", "released under",
+          "distributed under", "available under")
+# The openings of short notices, which all mean the same, in normalised text.
+_OPENING = (r"^(?:(?:this|the) [a-z]+ is )?(?:(?:licensed|released|distributed|available|made available) under "
+            r"(?:the terms of )?(?:the |an? )?|spdx license identifier )")
+_TAG = "spdx-license-identifier:"
 _SENTENCE_END = r"[.!?:]+(?=\s|$)|\n[ \t\r]*\n"
 _SENTENCE, _LINE = "\x01", "\x02"
 
 
 def _normalised(sentence: str) -> str:
-    return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
+    return re.sub(_OPENING, "under ", re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip())
 
 
 def _known_sentences(text: Column) -> Column:
     """Identifiers of the known sentences of a lower-case text, in order."""
-    known = {_normalised(sentence): number for number, sentence in SENTENCES.items()}
+    known = {_normalised(f"Licensed under {name}"): number for number, names in NAMES.items() for name in names}
+    known |= {_normalised(sentence): number for number, sentence in SENTENCES.items()}
+    # "This program is free software:" ends a sentence when it is written with a colon.
+    known |= {_normalised(re.split("(?<=is free software)[:;]", sentence)[-1]): number
+              for number, sentence in SENTENCES.items()}
+    text = F.replace(text, F.lit(_TAG), F.lit(_TAG[:-1]))  # its colon ends no sentence
     number_of = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
     marked = F.regexp_replace(F.regexp_replace(text, _SENTENCE_END, _SENTENCE), "\n", _LINE)
     plain = F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}{_SENTENCE}{_LINE}]+", " ")
 
     def numbers(parts: Column) -> Column:
-        parts = F.transform(parts, lambda s: F.trim(F.regexp_replace(s, f"[ {_LINE}]+", " ")))
+        parts = F.transform(parts, lambda s: F.regexp_replace(
+            F.trim(F.regexp_replace(s, f"[ {_LINE}]+", " ")), _OPENING, "under "))
         return F.transform(F.filter(parts, lambda s: s.isin(list(known))), lambda s: F.element_at(number_of, s))
 
     # A line repeats what the sentences show, unless it stood inside an unfinished one.

@@ -69,6 +69,20 @@ def test_licences_by_sentence(spark):
     assert licenses.recognise_licenses(part).first().license_sentences == [12]
 
 
+def test_common_licences_are_known(spark):
+    texts = {"Licensed under the MIT License.": "MIT", "This project is licensed under the MIT License.": "MIT",
+             "Licensed under CC BY 4.0.": "CC-BY-4.0", "Released under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+             "// SPDX-License-Identifier: BSD-3-Clause\nint x": "BSD-3-Clause",
+             "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": "MPL-2.0"}
+    texts |= {f"Some text. Distributed under the terms of the {name}. More text.": names[0]
+              for names in licenses.NAMES.values() for name in names if not name.startswith("The ")}
+    single = {numbers[0]: name for name, numbers in licenses.RULES if len(numbers) == 1}
+    texts |= {sentence: single[n] for n, sentence in licenses.SENTENCES.items() if n in single}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.text: r.licenses for r in licenses.recognise_licenses(rows).collect()}
+    assert found == {text: [name] for text, name in texts.items()}
+
+
 def _water_fill(sizes, share=1.5, weights=(5, 2, 1)):
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % 3] for i, s in enumerate(order)}
