@@ -19,13 +19,15 @@ from shopmetrics.llm.storage import stored
 
 NGRAM = 5
 SIMILARITY = 0.8
-RECALL = 0.998
+RECALL = 0.99997
+MAX_HASHES = 80
 BLOCK = 512
+FILTER_BITS = 27
 
 _FIRST, _SECOND = ta.WORD_BASE, ta.BYTE_BASE
 
 
-def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, max_hashes: int = 64) -> tuple[int, int]:
+def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
     """Bands and rows per band: the most selective pair that finds ``recall`` of pairs at ``similarity``."""
     options = [(rows, int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows)))) for rows in range(1, 33)]
     rows, bands = max(o for o in options if o[0] * o[1] <= max_hashes)
@@ -113,12 +115,30 @@ def _linked(keys: list, texts: pa.Array, sides: np.ndarray | None, earlier: np.n
     return links.sum(axis=1), np.argsort(rank)[root]
 
 
+def _split_by_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``listed``, which is false only for rows whose ``text_hash`` is not in ``texts``.
+
+    The hashes of ``texts`` become a bitmap of 2 ** ``FILTER_BITS`` bits, 16 MB,
+    that every executor gets, so rows which need no join stay where they are.
+    """
+    cell = F.pmod("text_hash", F.lit(1 << FILTER_BITS)) + 1
+    bitmaps = texts.select(cell.alias("cell")).groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bitmap"))
+    place = F.bitmap_bit_position(cell)
+    byte = F.conv(F.hex(F.substring("bitmap", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.call_function("shiftright", byte, (place % 8).cast("int")).bitwiseAND(1)
+    return (rows.withColumn("own_bucket", F.bitmap_bucket_number(cell))
+            .join(F.broadcast(bitmaps), F.col("own_bucket") == F.col("bucket"), "left")
+            .withColumn("listed", F.coalesce(bit == 1, F.lit(False))).drop("own_bucket", "bucket", "bitmap"))
+
+
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: int = BLOCK) -> DataFrame:
     """Classes of near-duplicate documents.
 
     ``docs`` has ``doc_id`` and ``text``. Returns a row per document:
     ``doc_id``; ``text_hash``; ``class_key``, which tells classes apart even where
-    ids repeat or are missing; ``class_id``, the smallest id among all documents
+    ids repeat or are missing; ``n_rows``, the rows with the same words;
+    ``class_id``, the smallest id among all documents
     that links connect; ``copy_id``, the smallest id among those with the same
     words; ``n_links``, the number of different texts that share ``similarity``
     or more of their n-grams with this one.
@@ -136,7 +156,8 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
         _signatures(bands, rows_per_band),
         f"doc_id {dict(docs.dtypes)['doc_id']}, text_hash bigint, h1 bigint, h2 bigint, bands array<bigint>"), "signatures")
     signed = signed.withColumn("key", F.struct("h1", "h2"))
-    texts = stored(signed.groupBy("key", "bands").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")), "texts")
+    texts = stored(signed.groupBy("key", "bands").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("n_rows")), "texts")
 
     in_band = texts.select("key", F.posexplode("bands").alias("band", "hash"))
     shared = in_band.groupBy("band", "hash").agg(F.min("key").alias("b"), F.count("*").alias("n")).where("n > 1")
@@ -145,11 +166,13 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
     connected = components(in_band.select(F.col("key").alias("a"), "b"))
     members = connected.unionByName(connected.select(F.col("root").alias("node"), "root").distinct()).select(
         F.col("node").alias("key"), "root")
-    # A text is sent once to each part of its set: of the whole set, or of each of its bands.
-    sets = (members.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("whole"), F.count("*").alias("n"))
-            .join(in_band.join(members, "key").groupBy("root").agg(F.sum("parts").alias("sent")), "root")
-            .select("root", "whole", (F.col("n") * F.col("whole") <= F.col("sent")).alias("at_once")))
-    members = members.join(sets, "root")
+    # A text is sent once to each part of its set: of the whole set, or of each of its bands. Sets of one block are
+    # always compared whole, so only the few larger ones are looked up by their root.
+    large = members.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("whole"), F.count("*").alias("n")).where(
+        "whole > 1")
+    sets = stored(large.join(in_band.join(members, "key").groupBy("root").agg(F.sum("parts").alias("sent")), "root")
+                  .select("root", "whole", (F.col("n") * F.col("whole") <= F.col("sent")).alias("at_once")), "large-sets")
+    members = members.join(sets, "root", "left").fillna({"whole": 1, "at_once": True})
     members = members.where("at_once").select(
         "root", "key", F.lit(0).alias("band"), F.lit(0).cast("long").alias("hash"), F.col("whole").alias("parts")).unionByName(
         in_band.join(members.where("not at_once"), "key").select("root", "key", "band", "hash", "parts"))
@@ -159,7 +182,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
     part = F.pmod(F.xxhash64("key"), "parts").cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
         F.least(other, part).alias("i"), F.greatest(other, part).alias("j"), (part > other).cast("int").alias("side")))
-    compared = (hashed.withColumnsRenamed({"doc_id": "own_id", "text_hash": "own_hash"})
+    compared = (_split_by_text(hashed, members.select("text_hash")).where("listed").drop("listed").withColumnsRenamed({"doc_id": "own_id", "text_hash": "own_hash"})
                 .join(members, F.col("own_id").eqNullSafe(F.col("doc_id")) & F.col("own_hash").eqNullSafe(F.col("text_hash")))
                 .select("root", "band", "hash", "key.*", "earlier", "text", F.inline(pairs)))
 
@@ -182,23 +205,29 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, block: in
         F.col("r1").alias("h1"), F.col("r2").alias("h2")).alias("b")))
     counts = links.groupBy(F.struct("h1", "h2").alias("key")).agg(F.sum("n_links").alias("n_links"))
     placed = (texts.join(classes.withColumnRenamed("node", "key"), "key", "left").join(counts, "key", "left")
-              .select("key", F.coalesce("root", "key").alias("class"), F.col("first.doc_id").alias("copy_id"),
+              .select("key", F.coalesce("root", "key").alias("class"), F.col("first.doc_id").alias("copy_id"), "n_rows",
                       F.coalesce("n_links", F.lit(0)).alias("n_links")))
     named = placed.groupBy("class").agg(F.min("copy_id").alias("class_id"))
     return (signed.join(placed.join(named, "class"), "key")
-            .select("doc_id", "text_hash", F.col("class").alias("class_key"), "class_id", "copy_id", "n_links"))
+            .select("doc_id", "text_hash", F.col("class").alias("class_key"), "class_id", "copy_id", "n_links", "n_rows"))
 
 
 def find_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
-    return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("text_hash", "class_key")
+    return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet")).drop(
+        "text_hash", "class_key", "n_rows")
 
 
 def drop_similar_documents(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate class: the one with the smallest id."""
-    kept = similar_documents(docs).groupBy("class_key").agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select(
+    """One document of each near-duplicate class: the one with the smallest id.
+
+    Documents without copies or links are passed on as they are read; only the others are joined with the choice.
+    """
+    classes = stored(similar_documents(docs), "classes")
+    kept = classes.groupBy("class_key").agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select(
         F.col("k.doc_id").alias("kept_id"), F.col("k.text_hash").alias("kept_hash"))
-    return (docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
-            .join(stored(kept, "kept"), F.col("doc_id").eqNullSafe(F.col("kept_id")) &
-                  F.col("text_hash").eqNullSafe(F.col("kept_hash")))
-            .dropDuplicates(["doc_id", "text_hash"]).select("row.*"))
+    rows = _split_by_text(docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")),
+                          classes.where("n_links > 0 or n_rows > 1").select("text_hash"))
+    chosen = rows.where("listed").join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (
+        F.col("text_hash") == F.col("kept_hash"))).dropDuplicates(["doc_id", "text_hash"])
+    return rows.where("not listed").select("row.*").unionByName(chosen.select("row.*"))
