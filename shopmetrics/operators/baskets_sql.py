@@ -70,3 +70,13 @@ SELECT itemcode, orders, CAST(rank AS INTEGER) AS rank FROM (
   SELECT item AS itemcode, count(*) AS orders,
          row_number() OVER (ORDER BY count(*) DESC, item ASC) AS rank FROM bi GROUP BY item)
 WHERE rank <= 20""")
+
+RECOMMEND_PRODUCTS_SQL = over_sales("""
+WITH own AS (SELECT DISTINCT userid, itemcode FROM sales WHERE userid IS NOT NULL AND itemcode IS NOT NULL),
+b AS (SELECT DISTINCT orderid, itemcode FROM sales WHERE orderid IS NOT NULL AND itemcode IS NOT NULL),
+n AS (SELECT x.itemcode AS item, y.itemcode AS partner, count(*) AS orders FROM b x JOIN b y USING (orderid) GROUP BY 1, 2),
+top AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY item ORDER BY orders DESC, partner) <= 6),
+s AS (SELECT userid, partner AS itemcode, CAST(sum(orders) AS BIGINT) AS score FROM own JOIN top ON itemcode = item AND partner <> item
+      GROUP BY 1, 2)
+SELECT userid, CAST(row_number() OVER (PARTITION BY userid ORDER BY score DESC, itemcode) AS INTEGER) AS rank, itemcode, score
+FROM s ANTI JOIN own USING (userid, itemcode) QUALIFY rank <= 10""")

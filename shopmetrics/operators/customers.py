@@ -197,3 +197,23 @@ def churn_risk(sales: DataFrame) -> DataFrame:
     return snap.select("userid", "recency_days", threshold.alias("threshold"),
                        high.alias("high_risk"),
                        F.when(high == 1, HIGH_RISK_LABEL).otherwise(STABLE_LABEL).alias("churn_risk"))
+
+
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase month buy again in every later month, and for how much.
+
+    Rows are summed by customer and month first, so a customer has as many rows
+    as months at most. Months without purchases are listed with zeros.
+    """
+    months = sales.where("date_ is not null and userid is not null").groupBy(
+        "userid", F.trunc("date_", "month").alias("month")).agg(F.sum("totalprice").alias("revenue"))
+    months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("userid")))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    seen = months.groupBy("cohort_month", since).agg(F.count("*").alias("active"), F.sum("revenue").alias("revenue"))
+    last = months.select(F.max("month")).scalar()
+    cohorts = seen.where("months_since = 0").select("cohort_month", F.col("active").alias("cohort_size"), F.explode(F.sequence(
+        F.lit(0), F.months_between(last, "cohort_month").cast("int"))).alias("months_since"))
+    active = F.coalesce("active", F.lit(0))
+    return cohorts.join(seen, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "cohort_size", active.alias("active"), (active / F.col("cohort_size")).alias("retention"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"))

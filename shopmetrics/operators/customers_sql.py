@@ -104,3 +104,14 @@ SELECT userid, recency_days, threshold,
        CASE WHEN recency_days >= threshold THEN 1 ELSE 0 END AS high_risk,
        CASE WHEN recency_days >= threshold THEN 'Nguy cơ cao' ELSE 'Ổn định' END AS churn_risk
 FROM snap CROSS JOIN t""")
+
+COHORT_RETENTION_SQL = over_sales("""
+WITH d AS (SELECT userid, date_trunc('month', date_) AS m, totalprice FROM sales WHERE date_ IS NOT NULL AND userid IS NOT NULL),
+c AS (SELECT userid, min(m) AS c FROM d GROUP BY userid),
+s AS (SELECT c, count(*) AS n FROM c GROUP BY c),
+g AS (SELECT c, n, unnest(range(0, date_diff('month', c, (SELECT max(m) FROM d)) + 1)) AS k FROM s),
+a AS (SELECT c, date_diff('month', c, m) AS k, count(DISTINCT userid) AS active, sum(totalprice) AS revenue
+      FROM d JOIN c USING (userid) GROUP BY 1, 2)
+SELECT CAST(c AS DATE) AS cohort_month, CAST(k AS INTEGER) AS months_since, n AS cohort_size, coalesce(active, 0) AS active,
+       coalesce(active, 0) / n AS retention, CAST(coalesce(revenue, 0) AS DECIMAL(28,2)) AS revenue
+FROM g LEFT JOIN a USING (c, k)""")

@@ -125,3 +125,30 @@ def over_sales(query: str, as_of_year: int = 2024) -> str:
 
 
 BUILD_SALES_TABLE_SQL = SALES_SQL
+
+
+def _unreadable(table: str, key: str, column: str, parsed: str) -> str:
+    return (f"SELECT '{table}' AS table_name, {key} AS record_key, 'unreadable' AS fault, '{column}' AS column_name, "
+            f"{column} AS raw_value FROM {table[:-1]} WHERE {column} IS NOT NULL AND {parsed} IS NULL")
+
+
+FIND_FAULTY_RECORDS_SQL = f"""
+WITH order_line AS ({_latest('order_lines', 'orderdetailid', _LINE_COLS, True)}),
+order_header AS ({_latest('order_headers', 'orderid', _HEADER_COLS, True)}),
+shopper AS ({_latest('shoppers', 'userid', _SHOPPER_COLS, False)}),
+sums AS (SELECT orderid, coalesce(sum({sql_money('totalprice')}), 0) AS total FROM order_line GROUP BY orderid)
+{_unreadable('order_lines', 'orderdetailid', 'amount', sql_quantity('amount'))}
+UNION ALL {_unreadable('order_lines', 'orderdetailid', 'unitprice', sql_money('unitprice'))}
+UNION ALL {_unreadable('order_lines', 'orderdetailid', 'totalprice', sql_money('totalprice'))}
+UNION ALL {_unreadable('order_headers', 'orderid', 'totalbasket', sql_money('totalbasket'))}
+UNION ALL {_unreadable('order_headers', 'orderid', 'date_', sql_date('date_'))}
+UNION ALL {_unreadable('shoppers', 'userid', 'userbirthdate', sql_date('userbirthdate'))}
+UNION ALL SELECT 'order_lines', orderdetailid, 'no header', 'orderid', CAST(orderid AS VARCHAR)
+FROM order_line WHERE NOT EXISTS (SELECT 1 FROM order_header h WHERE h.orderid = order_line.orderid)
+UNION ALL SELECT 'order_headers', orderid, 'no customer', 'userid', CAST(userid AS VARCHAR)
+FROM order_header WHERE NOT EXISTS (SELECT 1 FROM shopper s WHERE s.userid = order_header.userid)
+UNION ALL SELECT 'order_headers', orderid, 'no lines', 'orderid', CAST(orderid AS VARCHAR)
+FROM order_header WHERE NOT EXISTS (SELECT 1 FROM sums s WHERE s.orderid = order_header.orderid)
+UNION ALL SELECT 'order_headers', orderid, 'total differs', 'totalbasket', totalbasket
+FROM order_header JOIN sums USING (orderid) WHERE {sql_money('totalbasket')} <> total
+"""

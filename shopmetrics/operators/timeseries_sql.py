@@ -38,6 +38,19 @@ SELECT region, points, b AS trend, greatest(0.0, 3 * a + b * (3 * L + 6)) AS for
        greatest(0.0, 6 * a + b * (6 * L + 21)) AS forecast_6m
 FROM f, big WHERE points >= 2""")
 
+REGION_FORECAST_BACKTEST_SQL = over_sales("""
+WITH d AS (SELECT *, year(date_) * 12 + month(date_) AS t FROM sales WHERE date_ IS NOT NULL),
+o AS (SELECT h.h, t AS o, last_day(min(date_)) AS month_end FROM d, (VALUES (3), (6)) h(h)
+      GROUP BY h.h, t HAVING t + h.h <= (SELECT max(t) FROM d)),
+p AS (SELECT region, t, CAST(sum(totalprice) AS DOUBLE) AS v FROM d WHERE region IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT h, o, month_end, region, regr_slope(v, t) AS b, regr_intercept(v, t) AS a
+      FROM o JOIN p ON t <= o GROUP BY ALL HAVING count(*) >= 2)
+SELECT CAST(h AS INTEGER) AS horizon, month_end, region,
+       greatest(0.0, h * a + b * (h * o + h * (h + 1) / 2)) AS forecast,
+       CAST(coalesce((SELECT sum(totalprice) FROM d WHERE d.region = f.region AND t > o AND t <= o + h), 0) AS DECIMAL(28,2)) AS actual,
+       CAST(coalesce((SELECT sum(totalprice) FROM d WHERE d.region = f.region AND t > o - h AND t <= o), 0) AS DECIMAL(28,2)) AS naive
+FROM f""")
+
 REGION_ITEM_PANEL_SQL = over_sales("""
 WITH y AS (SELECT min(year(date_)) AS y0 FROM sales WHERE date_ IS NOT NULL)
 SELECT region, itemcode, CAST(year(date_) AS INTEGER) AS year, CAST(month(date_) AS INTEGER) AS month,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmetrics.operators import (baskets as basket_ops, cleaning, customers, dashboard, evaluation,
-                                   features, profiling, sales as sales_ops, splits, timeseries)
+                                   faults, features, profiling, sales as sales_ops, splits, timeseries)
 from shopmetrics.session import job_dir
 from shopmetrics.sources import export, reports, uploads
 from shopmetrics.sources.raw import read_raw_tables, read_table, table_path
@@ -107,6 +107,10 @@ def clean_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_shoppers(read_table(spark, data_dir, "shoppers"))
 
 
+def find_faulty_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return faults.find_faulty_records(*(read_table(spark, data_dir, t) for t in ("order_lines", "order_headers", "shoppers")))
+
+
 def build_sales_table(spark: SparkSession, data_dir: str, as_of_year: int = 2024,
                       output: str | None = None) -> DataFrame:
     """Build the sales table, store it partitioned by year, and return the stored rows."""
@@ -348,6 +352,14 @@ def region_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.region_forecast(load_sales(spark, data_dir))
 
 
+def region_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.region_forecast_backtest(load_sales(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.cohort_retention(load_sales(spark, data_dir))
+
+
 def region_item_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.region_item_panel(load_sales(spark, data_dir))
 
@@ -372,6 +384,10 @@ def co_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_ops.co_occurrence(basket_ops.baskets(load_sales(spark, data_dir)))
 
 
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket_ops.recommend_products(load_sales(spark, data_dir), co_occurrence(spark, data_dir))
+
+
 def item_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_ops.item_frequency(basket_ops.baskets(load_sales(spark, data_dir)))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics.operators import evaluation
 from shopmetrics.operators.features import ColumnStandardizer, FillMissing
+from shopmetrics.session import cut_lineage
 
 SEED = 42
 # Trees that may grow without a limit grow to the deepest level Spark allows.
@@ -75,7 +76,7 @@ def forest(trees: int, depth: int = 12, weight: str | None = None,
            bootstrap: bool = True) -> RandomForestClassifier:
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees,
                                 maxDepth=depth, featureSubsetStrategy="sqrt", seed=SEED,
-                                bootstrap=bootstrap)
+                                bootstrap=bootstrap, cacheNodeIds=True)
     return rf.setWeightCol(weight) if weight else rf
 
 
@@ -95,9 +96,6 @@ def classifier(name: str, n_train: int, weight: str | None = None):
         gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=100, maxDepth=6,
                             stepSize=0.1, subsamplingRate=0.8, seed=SEED)
         return gbt.setWeightCol(weight) if weight else gbt
-    if name == "extra_trees":
-        # stand-in: a forest without bootstrap; split points are not randomised
-        return forest(100, MAX_DEPTH, None, bootstrap=False)
     if name == "naive_bayes":
         return NaiveBayes(featuresCol="features", labelCol="label", modelType="gaussian")
     raise ValueError(f"unknown classifier {name}")
@@ -138,7 +136,8 @@ def run_comparison(train: DataFrame, test: DataFrame, stages: list,
     for name, make in models.items():
         model, scored = fit_score(stages, make(), train, test)
         fitted[name] = model
-        rows.append(metrics_row(scored, name))
+        # Metrics read the scores several times, which must not walk the trees again.
+        rows.append(metrics_row(cut_lineage(scored.select("label", "prediction", "score")), name))
     return union_all(rows), fitted
 
 

@@ -9,14 +9,15 @@ every model reuses them.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.cleaning import profit_flag
 from shopmetrics.operators import customers, evaluation, profiling, sales as sales_ops, splits, timeseries
+from shopmetrics.operators.histogram_trees import HistogramTrees
 from shopmetrics.operators.line_neighbors import LineNeighbors
 from shopmetrics.operators.neighbors import panel_neighbors
 from shopmetrics.plans import learning as L
@@ -25,6 +26,11 @@ from shopmetrics.session import cut_lineage, job_dir
 
 LINE_NUMERIC = ["amount", "unitprice", "age", "month"]
 LINE_CATEGORICAL = ["city", "district", "itemcode", "branch_id"]
+LINE_TREES = {
+    "decision_tree": {"depth": L.MAX_DEPTH},
+    "random_forest": {"trees": 200, "depth": 12, "bootstrap": True, "some_columns": True},
+    "gradient_boosting": {"trees": 100, "depth": 3, "boosted": True, "rate": 0.1},
+}
 LINE_MODELS = ("logistic_regression", "knn", "decision_tree", "random_forest", "gradient_boosting")
 
 
@@ -43,14 +49,8 @@ def _line_estimator(name: str, n: int):
     if name == "knn":
         return LineNeighbors(numberCols=[f"{c}__z" for c in LINE_NUMERIC],
                              codeCols=[f"{c}__idx" for c in LINE_CATEGORICAL], keyCol="orderdetailid", k=5)
-    if name == "decision_tree":
-        return DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=L.MAX_DEPTH, seed=L.SEED)
-    if name == "random_forest":
-        return L.forest(200, 12)
-    if name == "gradient_boosting":
-        return GBTClassifier(featuresCol="features", labelCol="label", maxIter=100, maxDepth=3,
-                             stepSize=0.1, seed=L.SEED)
-    raise ValueError(name)
+    return HistogramTrees(numberCols=[f"{c}__z" for c in LINE_NUMERIC], codeCols=[f"{c}__idx" for c in LINE_CATEGORICAL],
+                          growth={**LINE_TREES[name], "seed": L.SEED})
 
 
 def _prepared(train: DataFrame, test: DataFrame):
@@ -104,35 +104,15 @@ def line_profit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-def _attribute_names(df: DataFrame, col: str = "features") -> dict[int, str]:
-    """Feature names of an assembled vector: numeric by column, indicators as 'column=value'."""
-    meta = df.schema[col].metadata.get("ml_attr", {}).get("attrs", {})
-    names = {}
-    for group in meta.values():
-        for a in group:
-            raw = a.get("name", str(a["idx"]))
-            if "__z" in raw:
-                names[a["idx"]] = raw.split("__z")[0]
-            elif "__oh_" in raw:
-                column, value = raw.split("__oh_", 1)
-                names[a["idx"]] = f"{column}={value}"
-            elif "__idx_" in raw:
-                column, value = raw.split("__idx_", 1)
-                names[a["idx"]] = f"{column}={value}"
-            else:
-                names[a["idx"]] = raw
-    return names
-
-
 def feature_importance(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The most important encoded features of the line-profit forest."""
     data = cut_lineage(line_data(spark, data_dir))
-    train, test = data.where("split = 'train'"), data.where("split = 'test'")
-    prep, tr, _ = _prepared(train, test)
-    forest = L.forest(200, 12).fit(tr)
-    names = _attribute_names(tr)
-    imp = forest.featureImportances.toArray()
-    rows = sorted(((names.get(i, str(i)), float(v)) for i, v in enumerate(imp)), key=lambda r: (-r[1], r[0]))[:k]
+    prep, tr, _ = _prepared(data.where("split = 'train'"), data.where("split = 'test'"))
+    known = {stage.getOutputCol().removesuffix("__idx"): stage.labels for stage in prep.stages if isinstance(stage, StringIndexerModel)}
+    names = {(f"{c}__z", -1): c for c in LINE_NUMERIC} | {
+        (f"{c}__idx", i): f"{c}={value}" for c, values in known.items() for i, value in enumerate(values)}
+    gains = _line_estimator("random_forest", 0).fit(tr).importances()
+    rows = sorted(((names[key], gain) for key, gain in gains.items()), key=lambda r: (-r[1], r[0]))[:k]
     return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(rows)],
                                  "rank int, feature string, importance double")
 
@@ -287,7 +267,8 @@ def lag_forecast(spark: SparkSession, data_dir: str, holdout: int = 6) -> DataFr
     feats = cut_lineage(feats.where(F.col("_n") > 2))
     train, test = feats.where(F.col("_back") > holdout), feats.where(F.col("_back") <= holdout)
     assembler = VectorAssembler(inputCols=["lag_1", "lag_2", "lagged_mean_3"], outputCol="features")
-    rf = RandomForestRegressor(featuresCol="features", labelCol="revenue", numTrees=100, seed=L.SEED)
+    rf = RandomForestRegressor(featuresCol="features", labelCol="revenue", numTrees=100, maxDepth=L.MAX_DEPTH,
+                               seed=L.SEED)
     model = Pipeline(stages=[assembler, rf]).fit(train)
     return model.transform(test).select("month_end", F.col("revenue").alias("actual"),
                                         F.col("prediction").alias("predicted"))

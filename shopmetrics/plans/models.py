@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics.operators import customers, evaluation, profiling, splits
 from shopmetrics.operators.features import ColumnStandardizer
+from shopmetrics.operators.histogram_trees import HistogramTrees
 from shopmetrics.plans import learning as L
 from shopmetrics.plans.jobs import load_sales, stored_result
 from shopmetrics.session import cut_lineage, job_dir
@@ -135,6 +136,7 @@ def _svm_scores(train: DataFrame, test: DataFrame, dims: int) -> DataFrame:
                        L.positive_probability().alias("score"))
 
 
+EXTRA_TREES = {"trees": 100, "depth": L.MAX_DEPTH, "some_columns": True, "random_cuts": True, "seed": L.SEED}
 COMPARED = ("logistic_regression", "knn", "decision_tree", "random_forest", "gradient_boosting",
             "weighted_boosting", "adaboost", "extra_trees", "naive_bayes", "svm")
 
@@ -176,7 +178,8 @@ def _compare_models(spark: SparkSession, data_dir: str, alpha: float) -> DataFra
             elif name == "svm":
                 scored, params = _svm_scores(tr, te, len(RFM)), _parameters(L.linear_svc(n))
             else:
-                model = L.classifier(name, n, "weight").fit(tr)
+                model = (HistogramTrees(numberCols=[f"{c}__z" for c in RFM], codeCols=[], growth=EXTRA_TREES)
+                         if name == "extra_trees" else L.classifier(name, n, "weight")).fit(tr)
                 scored, params = model.transform(te), _parameters(model)
                 scored = scored.withColumn("score", L.positive_probability() if "probability" in scored.columns
                                            else F.col("prediction"))
