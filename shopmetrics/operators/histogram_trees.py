@@ -67,11 +67,13 @@ class Trees:
         self.numbers, self.roots = numbers, np.empty(0, np.int64)
         self.column, self.cut, self.child = (np.empty(0, np.int64) for _ in range(3))
         self.value, self.gain = np.empty(0), np.empty(0)
+        self.tree = np.empty(0, np.int64)   # root of each node's tree
         self.mark = np.empty(0, np.uint64)  # names a node's place in its tree, for draws that don't depend on other trees
 
-    def add(self, values: np.ndarray, marks: np.ndarray) -> np.ndarray:
-        """Append leaves; returns their numbers."""
+    def add(self, values: np.ndarray, marks: np.ndarray, trees: np.ndarray | None = None) -> np.ndarray:
+        """Append leaves of the given trees, or roots; returns their numbers."""
         first, count = len(self.column), len(values)
+        self.tree = np.concatenate([self.tree, np.arange(first, first + count) if trees is None else trees])
         self.mark = np.concatenate([self.mark, marks])
         for name, fill in (("column", -1), ("cut", -1), ("child", -1), ("value", values), ("gain", 0.0)):
             old = getattr(self, name)
@@ -225,7 +227,8 @@ def grow(data: DataFrame, columns: Columns, growth: Growth) -> tuple[Trees, floa
         for _ in range(growth.depth):
             if not len(nodes):
                 break
-            sums = data.mapInArrow(_level_sums(trees, roots, done, nodes, columns, growth),
+            unfinished = np.unique(trees.tree[nodes])
+            sums = data.mapInArrow(_level_sums(trees, unfinished, done, nodes, columns, growth),
                                    "place bigint, cell bigint, rows double, slope double, curve double")
             splits = sums.repartition("place").mapInArrow(_best_splits(nodes, trees.mark[nodes], columns, growth), _SPLIT).toArrow()
             nodes = _split(trees, splits, growth)
@@ -241,7 +244,8 @@ def _split(trees: Trees, splits: pa.Table, growth: Growth) -> np.ndarray:
     parts = np.stack([left, np.array(splits["total"].to_pylist()).reshape(-1, 3) - left], axis=1).reshape(-1, 3)
     rows, slope, curve = parts.T
     values = growth.rate * slope / np.maximum(curve + growth.penalty, 1e-9) if growth.boosted else slope / rows
-    children = trees.add(values, _draws(np.repeat(trees.mark[at], 2), np.tile([0, 1], len(at))))
+    children = trees.add(values, _draws(np.repeat(trees.mark[at], 2), np.tile([0, 1], len(at))),
+                         np.repeat(trees.tree[at], 2))
     trees.column[at], trees.cut[at] = splits["column"].to_numpy(), splits["cut"].to_numpy()
     trees.child[at], trees.gain[at] = children[::2], splits["gain"].to_numpy()
     mixed = np.ones(len(rows), bool) if growth.boosted else (slope > 1e-9) & (slope < rows - 1e-9)
@@ -373,5 +377,8 @@ class HistogramTrees(Estimator, _TreeParams):
         rows = dataset.select(*numbers, *codes, F.col("label").cast("double").alias("label"), weight.cast("double").alias("weight"),
                               F.monotonically_increasing_id().alias("key"))
         data = cut_lineage(rows.mapInArrow(bins, "bins array<int>, label double, weight double, key bigint"))
+        spread = dataset.sparkSession.sparkContext.defaultParallelism
+        if data.rdd.getNumPartitions() < spread:
+            data = cut_lineage(data.repartition(spread))
         trees, start = grow(data, columns, Growth(**self.getOrDefault(self.growth)))
         return self._copyValues(HistogramTreesModel(trees, columns, start))

@@ -169,7 +169,9 @@ def high_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     n = train.count()
     table, _ = L.run_comparison(train, test, L.preprocessing(numeric, categorical), {
         "logistic_regression": lambda: L.logistic(n),
-        "random_forest": lambda: L.forest(100, L.MAX_DEPTH),
+        "random_forest": lambda: HistogramTrees(
+            numberCols=[f"{c}__z" for c in numeric], codeCols=[f"{c}__idx" for c in categorical],
+            growth={"trees": 100, "depth": L.MAX_DEPTH, "bootstrap": True, "some_columns": True, "seed": L.SEED}),
     })
     table = cut_lineage(table)
     profiling.write_json_document(table, f"{job_dir(spark, 'high_value_model')}/comparison")
