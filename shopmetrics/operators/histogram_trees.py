@@ -27,6 +27,7 @@ from shopmetrics.session import cut_lineage
 
 BINS = 32
 ROUNDS_PER_STORE = 20
+ROWS_PER_TASK = 100_000
 _SPLIT = "node bigint, column int, cut int, gain double, left array<double>, total array<double>"
 
 
@@ -377,8 +378,11 @@ class HistogramTrees(Estimator, _TreeParams):
         rows = dataset.select(*numbers, *codes, F.col("label").cast("double").alias("label"), weight.cast("double").alias("weight"),
                               F.monotonically_increasing_id().alias("key"))
         data = cut_lineage(rows.mapInArrow(bins, "bins array<int>, label double, weight double, key bigint"))
-        spread = dataset.sparkSession.sparkContext.defaultParallelism
+        growth = Growth(**self.getOrDefault(self.growth))
+        # A level is a short job, so small inputs get few tasks; large ones keep the partitions they have, or more.
+        work = data.count() * (1 if growth.boosted else growth.trees)
+        spread = min(dataset.sparkSession.sparkContext.defaultParallelism, 1 + work // ROWS_PER_TASK)
         if data.rdd.getNumPartitions() < spread:
             data = cut_lineage(data.repartition(spread))
-        trees, start = grow(data, columns, Growth(**self.getOrDefault(self.growth)))
+        trees, start = grow(data, columns, growth)
         return self._copyValues(HistogramTreesModel(trees, columns, start))
