@@ -77,3 +77,9 @@ def test_one_class_and_unseen_categories(spark):
     model = _fitted(same, depth=3)
     other = spark.createDataFrame([(9.0, 7.0)], "x double, item double")
     assert model.transform(other).first().prediction == 1.0
+
+
+def test_numbers_alone(rows):
+    growth = {"trees": 5, "depth": 30, "some_columns": True, "random_cuts": True}
+    model = HistogramTrees(numberCols=["x", "item"], codeCols=[], growth=growth).fit(rows)
+    assert model.transform(rows).selectExpr("avg(cast(prediction = label as int))").first()[0] > 0.8
