@@ -160,6 +160,36 @@ def future_labels(sales: DataFrame, horizon: int = 90, days_back: int = 365) ->
         purchase.alias("purchase_next90"), (1 - purchase).alias("churn90"))
 
 
+def repeated_snapshots(sales: DataFrame, step: int = 90) -> DataFrame:
+    """Customer features and the next purchase at cutoffs ``step`` days apart, counted back from the latest sale.
+
+    Sales are summed once by customer and stretch of ``step`` days. What was known
+    at a cutoff is the running total of the stretches before it, so each sale is
+    read once, not once for every cutoff. A product counts from its first purchase.
+    """
+    dated = _dated(sales)
+    latest = dated.select(F.max("date_")).scalar()
+    dated = dated.withColumn("back", F.floor(F.date_diff(latest, "date_") / step).cast("int"))
+    stretches = dated.groupBy("userid", "back").agg(
+        F.max("date_").alias("last"), F.count_distinct("orderid").alias("orders"), F.sum("totalprice").alias("revenue"),
+        F.count("totalprice").alias("priced"))
+    items = dated.where("itemid is not null").groupBy("userid", "itemid").agg(F.max("back").alias("back")).groupBy(
+        "userid", "back").agg(F.count("*").alias("items"))
+    grid = dated.groupBy("userid").agg(F.max("back").alias("first")).where("first > 0").select(
+        "userid", F.explode(F.sequence(F.lit(0), "first")).alias("back"))
+    rows = grid.join(stretches, ["userid", "back"], "left").join(items, ["userid", "back"], "left")
+    time = Window.partitionBy("userid").orderBy(F.desc("back"))
+    known = time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cutoff = F.date_sub(latest, F.col("back") * step)
+    revenue = F.coalesce(F.sum("revenue").over(known), F.lit(0)).cast("decimal(28,2)")
+    return rows.select(
+        "userid", cutoff.alias("cutoff"), F.date_diff(cutoff, F.max("last").over(known)).alias("recency_days"),
+        F.sum("orders").over(known).alias("frequency"), revenue.alias("monetary"),
+        F.try_divide(revenue.cast("double"), F.sum("priced").over(known)).alias("avg_basket_size"),
+        F.coalesce(F.sum("items").over(known), F.lit(0)).alias("num_items"),
+        (F.coalesce(F.lead("orders").over(time), F.lit(0)) > 0).cast("int").alias("purchase_next"), "back").where("back > 0").drop("back")
+
+
 def clv_target(sales: DataFrame, pct: float = 0.99) -> DataFrame:
     """Future revenue clipped to [0, p99] and its log1p, with the adjusted frequency."""
     labels = future_labels(sales)

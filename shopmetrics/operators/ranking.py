@@ -89,8 +89,8 @@ def with_position(df: DataFrame, key: str, tie_cols: Sequence[str] = (),
              .orderBy(F.col("_sk").asc(), *[F.col(c).asc_nulls_last() for c in tie_cols])
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = x.select("*", *[F.sum(w).over(inner).alias(f"_run{i}") for i, (w, _) in enumerate(sums)])
-    # one row per group and bucket: small enough to broadcast
-    joined = ranked.join(F.broadcast(totals), [*groups, "_bucket"], "left")
+    # One row per bucket is little; with groups the table grows with them, and Spark decides by its size.
+    joined = ranked.join(totals if groups else F.broadcast(totals), [*groups, "_bucket"], "left")
     for i, (_, name) in enumerate(sums):
         joined = joined.withColumn(name, F.col(f"_run{i}") + F.col(f"_off{i}"))
     drop = ["_sk", "_bucket"] + [f"_run{i}" for i in range(len(sums))] + [

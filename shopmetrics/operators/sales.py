@@ -28,11 +28,15 @@ def build_sales(raw_lines: DataFrame, raw_headers: DataFrame, raw_shoppers: Data
     order or customer columns; headers without lines vanish. The name is the
     one typed on the order. ``age`` is ``as_of_year`` minus the birth year.
     """
-    lines = clean_order_lines(raw_lines).drop("loaded_at", "versions")
-    headers = clean_order_headers(raw_headers).drop("loaded_at")
-    shoppers = clean_shoppers(raw_shoppers).drop("records", "namesurname")
+    return join_sales(clean_order_lines(raw_lines).drop("loaded_at", "versions"),
+                      clean_order_headers(raw_headers).drop("loaded_at"),
+                      clean_shoppers(raw_shoppers).drop("records"), as_of_year)
+
+
+def join_sales(lines: DataFrame, headers: DataFrame, shoppers: DataFrame, as_of_year: int = 2024) -> DataFrame:
+    """The sales table of typed lines, headers and customers, one row per key each."""
     joined = (lines.join(headers, "orderid", "left")
-              .join(shoppers, "userid", "left"))
+              .join(shoppers.drop("namesurname"), "userid", "left"))
     derived = joined.select(
         "*",
         F.year("date_").alias("year"),

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.cleaning import (blank_to_null, parse_day_first_date, parse_money, parse_quantity,
                                             sanitize_text, trim_ws)
-from shopmetrics.operators.cleaning import SHOPPER_TEXT
+from shopmetrics.operators.cleaning import SHOPPER_TEXT, clean_order_headers, clean_order_lines, clean_shoppers
+from shopmetrics.operators.dashboard import revenue_sum
 from shopmetrics.sources.uploads import KNOWN_HEADERS
 
+# The column that names a record in each kind of uploaded file.
+UPLOAD_KEYS = {"details": "ORDERDETAILID", "orders": "ORDERID", "customers": "USERID"}
+
 LINE_COLUMNS = ("orderdetailid", "orderid", "amount", "unitprice", "totalprice", "itemid", "itemcode")
 
 
@@ -80,3 +84,35 @@ def unparsed_files(parsed: DataFrame, names: DataFrame) -> DataFrame:
                              & trim_ws(F.col("value")).try_cast("bigint").isNotNull()).select("file_id").distinct()
     return (_files_of_kind(names, "details").join(with_rows, "file_id", "left_anti")
             .join(names, "file_id").select("file_id", "file_name"))
+
+
+def rejected_rows(parsed: DataFrame, names: DataFrame) -> DataFrame:
+    """Uploaded rows that name no record: their key is missing or no whole number."""
+    keys = F.create_map(*[F.lit(x) for pair in UPLOAD_KEYS.items() for x in pair])
+    kind = F.split(F.element_at(F.split("file_name", "/", -1), -1), "_", 2)[0]
+    files = names.select("file_id", "file_name", keys[kind].alias("key")).where("key is not null")
+    key = F.max(F.when(F.col("column_name") == F.col("key"), F.col("value")))
+    rows = parsed.join(files, "file_id").groupBy("file_id", "line_no", "file_name", "key").agg(key.alias("value"))
+    return rows.where(_key("value").isNull())
+
+
+def updated_tables(raw: dict[str, DataFrame], parsed: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Typed order lines, order headers and customers after all uploads.
+
+    An uploaded row replaces the whole stored row of its key. The outcome depends
+    only on the stored rows and the files, so applying the same files to it
+    again changes nothing.
+    """
+    lines = merge_lines(clean_order_lines(raw["order_lines"]), parsed, names)
+    headers = merge_rows(clean_order_headers(raw["order_headers"]), uploaded_headers(parsed, names), "orderid")
+    shoppers = merge_rows(clean_shoppers(raw["shoppers"]), uploaded_shoppers(parsed, names), "userid")
+    return lines.drop("source"), headers.drop("source"), shoppers.drop("source")
+
+
+def orders_as_they_stand(lines: DataFrame, headers: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """One row per order that has a header or a line, with its customer's residence and what its lines add up to."""
+    sums = lines.where("orderid is not null").groupBy("orderid").agg(F.count("*").alias("lines"), revenue_sum().alias("revenue"))
+    orders = headers.select("orderid", "date_", "branch_id", "userid", "totalbasket").join(sums, "orderid", "full")
+    return orders.join(shoppers.select("userid", "region", "city"), "userid", "left").select(
+        "orderid", "date_", "branch_id", "userid", "totalbasket", "region", "city", F.coalesce("lines", F.lit(0)).alias("lines"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"))

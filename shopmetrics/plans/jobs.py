@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmetrics.operators import (baskets as basket_ops, cleaning, customers, dashboard, evaluation,
-                                   faults, features, profiling, sales as sales_ops, splits, timeseries)
-from shopmetrics.session import job_dir
+                                   faults, features, planning, profiling, sales as sales_ops, sharing, splits, timeseries,
+                                   uploads_merge)
+from shopmetrics.session import cut_lineage, job_dir
 from shopmetrics.sources import export, reports, uploads
 from shopmetrics.sources.raw import read_raw_tables, read_table, table_path
 
@@ -26,17 +27,38 @@ def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, data_dir, t) for t in profiling.RAW_TABLES}
 
 
-def build_sales(spark: SparkSession, data_dir: str, as_of_year: int = 2024) -> DataFrame:
-    """The sales table built lazily from the raw tables in ``data_dir``."""
+# Session setting that says whether jobs read the sales table with all uploads applied ("true") or without them.
+UPLOADS_SETTING = "shopmetrics.sales.uploads"
+
+
+def with_uploads(spark: SparkSession) -> bool:
+    return spark.conf.get(UPLOADS_SETTING, "false").lower() == "true"
+
+
+def build_sales(spark: SparkSession, data_dir: str, as_of_year: int = 2024, uploaded: bool | None = None) -> DataFrame:
+    """The sales table built lazily from the raw tables in ``data_dir``, and from the uploads if asked for."""
+    if with_uploads(spark) if uploaded is None else uploaded:
+        return sales_ops.join_sales(*_updated_tables(spark, data_dir), as_of_year)
     lines, headers, shoppers = read_raw_tables(spark, data_dir)
     return sales_ops.build_sales(lines, headers, shoppers, as_of_year)
 
 
-def _raw_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """A digest of the raw files' paths, sizes and modification times (a file listing)."""
+def _parsed_uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Fields of all uploaded rows, and the name of each file."""
+    raw = read_table(spark, data_dir, "upload_lines")
+    return cut_lineage(uploads.parse_upload_files(raw)), raw.select("file_id", "file_name").distinct()
+
+
+def _updated_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return uploads_merge.updated_tables(raw_tables(spark, data_dir), *_parsed_uploads(spark, data_dir))
+
+
+def _raw_fingerprint(spark: SparkSession, data_dir: str, uploaded: bool | None = None) -> str:
+    """A digest of the paths, sizes and modification times of the files behind the sales table (a file listing)."""
     jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
     parts = []
-    for t in profiling.RAW_TABLES:
+    uploaded = with_uploads(spark) if uploaded is None else uploaded
+    for t in [*profiling.RAW_TABLES, *(["upload_lines"] if uploaded else [])]:
         root = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
         fs = root.getFileSystem(conf)
         files = fs.listFiles(root, True)
@@ -51,8 +73,8 @@ def job_dir_for(spark: SparkSession, data_dir: str, name: str) -> str:
     return job_dir(spark, f"{name}/{_raw_fingerprint(spark, data_dir)}")
 
 
-def _sales_store(spark: SparkSession, data_dir: str, as_of_year: int) -> str:
-    return job_dir(spark, f"sales_store/{_raw_fingerprint(spark, data_dir)}-{as_of_year}")
+def _sales_store(spark: SparkSession, data_dir: str, as_of_year: int, uploaded: bool | None = None) -> str:
+    return job_dir(spark, f"sales_store/{_raw_fingerprint(spark, data_dir, uploaded)}-{as_of_year}")
 
 
 # Part of the path of stored results; raise it when a change of code changes results.
@@ -75,8 +97,8 @@ def stored_result(spark: SparkSession, data_dir: str, name: str, build) -> DataF
 
 
 def load_sales(spark: SparkSession, data_dir: str, as_of_year: int = 2024,
-               reuse: bool = True) -> DataFrame:
-    """The sales table for the raw tables in ``data_dir``.
+               reuse: bool = True, uploaded: bool | None = None) -> DataFrame:
+    """The sales table for the raw tables in ``data_dir``, with or without uploads (by default as the session says).
 
     The table is built once per version of the raw files and stored as Parquet
     (partitioned by year) in the shared folder; later jobs read the stored
@@ -84,12 +106,12 @@ def load_sales(spark: SparkSession, data_dir: str, as_of_year: int = 2024,
     ``reuse=False`` the lazily built table is returned instead.
     """
     if not reuse:
-        return build_sales(spark, data_dir, as_of_year)
-    path = _sales_store(spark, data_dir, as_of_year)
+        return build_sales(spark, data_dir, as_of_year, uploaded)
+    path = _sales_store(spark, data_dir, as_of_year, uploaded)
     try:
         spark.read.text(f"{path}/_SUCCESS").count()
     except AnalysisException:
-        sales_ops.write_sales(build_sales(spark, data_dir, as_of_year), path)
+        sales_ops.write_sales(build_sales(spark, data_dir, as_of_year, uploaded), path)
     return sales_ops.read_sales(spark, path)
 
 
@@ -552,6 +574,51 @@ def merge_uploaded_lines(spark: SparkSession, data_dir: str, output: str | None
     return spark.read.parquet(f"{base}/lines")
 
 
+def apply_uploads(spark: SparkSession, data_dir: str, as_of_year: int = 2024, output: str | None = None) -> DataFrame:
+    """Apply all uploaded files to the stored records and show every order as it then stands.
+
+    Stores the updated tables and the rejected upload rows under ``output``, and
+    the new sales table where all jobs find it in sessions that set
+    ``shopmetrics.sales.uploads`` to true. Sessions without it go on with the
+    sales table of the raw files alone.
+    """
+    base = output or job_dir(spark, f"apply_uploads/{_raw_fingerprint(spark, data_dir, True)}")
+    parsed, names = _parsed_uploads(spark, data_dir)
+    uploads_merge.rejected_rows(parsed, names).write.mode("overwrite").parquet(f"{base}/rejected_rows")
+    tables = []
+    for name, table in zip(profiling.RAW_TABLES, uploads_merge.updated_tables(raw_tables(spark, data_dir), parsed, names)):
+        table.write.mode("overwrite").parquet(f"{base}/{name}")
+        tables.append(spark.read.parquet(f"{base}/{name}"))
+    sales_ops.write_sales(sales_ops.join_sales(*tables, as_of_year), _sales_store(spark, data_dir, as_of_year, True))
+    return uploads_merge.orders_as_they_stand(*tables)
+
+
+# -- planning and sharing ---------------------------------------------------------------------
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.revenue_bridge(load_sales(spark, data_dir))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.revenue_restatements(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "order_headers"))
+
+
+def stock_targets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the stock target of every branch and product, replacing those of the last run, and return them."""
+    path = output or job_dir(spark, "stock_targets")
+    planning.stock_targets(load_sales(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def share_safe_sales(spark: SparkSession, data_dir: str, k: int = 10, output: str | None = None) -> DataFrame:
+    """Write a copy of the sales rows for outsiders and return how exactly it describes each customer."""
+    base, sales = output or job_dir(spark, "share_safe_sales"), load_sales(spark, data_dir)
+    sharing.coarsened_customers(sales, k).write.mode("overwrite").parquet(f"{base}/internal")
+    coarse = spark.read.parquet(f"{base}/internal")
+    sharing.shareable_sales(sales, coarse).write.mode("overwrite").parquet(f"{base}/for_sharing")
+    return coarse
+
+
 # -- streaming --------------------------------------------------------------------------------
 
 def stream_line_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

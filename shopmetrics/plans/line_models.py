@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.cleaning import profit_flag
 from shopmetrics.operators import customers, evaluation, profiling, sales as sales_ops, splits, timeseries
+from shopmetrics.operators.features import ColumnStandardizer
+from shopmetrics.operators.fixed_effects import fit_effects
 from shopmetrics.operators.histogram_trees import HistogramTrees
 from shopmetrics.operators.line_neighbors import LineNeighbors
 from shopmetrics.operators.neighbors import panel_neighbors
@@ -211,22 +213,21 @@ def _panel_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _panel_linear(train: DataFrame):
-    stages = L.preprocessing(["time_index"], ["region", "itemcode"], impute=False)
-    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0)
-    return Pipeline(stages=[*stages, lr]).fit(train)
+    """The scaler of the month index and the exact least-squares fit on region, product and scaled month."""
+    scaler = ColumnStandardizer(inputCols=["time_index"], outputCols=["z"]).fit(train)
+    return scaler, fit_effects(scaler.transform(train), "region", "itemcode", "z", "label")
 
 
 def region_item_regression(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Least-squares and nearest-neighbour regressions of monthly panel revenue."""
     data = cut_lineage(_panel_split(spark, data_dir))
     train, test = data.where("split = 'train'"), data.where("split = 'test'")
-    linear = _panel_linear(train)
+    scaler, linear = _panel_linear(train)
     base = job_dir(spark, "region_item_regression")
-    linear.write().overwrite().save(f"{base}/linear_regression")
-    lin = linear.transform(test).select(F.col("label").alias("actual"), F.col("prediction").alias("forecast"))
-    scaler = linear.stages[0]
-    z_train = scaler.transform(train).withColumnRenamed("time_index__z", "z")
-    z_test = scaler.transform(test).withColumnRenamed("time_index__z", "z")
+    scaler.write().overwrite().save(f"{base}/scaler")
+    linear.save(f"{base}/linear_regression")
+    z_train, z_test = scaler.transform(train), scaler.transform(test)
+    lin = linear.predict(z_test).select(F.col("label").alias("actual"), F.col("prediction").alias("forecast"))
     z_train.select("panel_key", "region", "itemcode", "z", "label").write.mode("overwrite").parquet(
         f"{base}/knn_regressor/points")
     nb = panel_neighbors(z_train, z_test, ["region", "itemcode"], "z", "panel_key", k)
@@ -234,7 +235,7 @@ def region_item_regression(spark: SparkSession, data_dir: str, k: int = 5) -> Da
            .join(z_test.select(F.col("panel_key").alias("qkey"), F.col("label").alias("actual")), "qkey"))
     rows = []
     for name, pairs in (("linear_regression", lin), ("knn_regressor", knn)):
-        m = evaluation.regression_metrics(pairs).first()
+        m = evaluation.regression_metrics(cut_lineage(pairs)).first()
         rows.append((name, m["rows"], m["r2"], m["mae"], m["rmse"], m["smape"]))
     return spark.createDataFrame(rows, "model string, test_rows long, r2 double, mae double, "
                                        "rmse double, smape double")
@@ -243,12 +244,12 @@ def region_item_regression(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 def region_item_forecast(spark: SparkSession, data_dir: str, steps: int = 6) -> DataFrame:
     """Six-month revenue forecast for every region and product pair from the panel regression."""
     data = cut_lineage(_panel_split(spark, data_dir))
-    linear = _panel_linear(data.where("split = 'train'"))
+    scaler, linear = _panel_linear(data.where("split = 'train'"))
     last = data.select(F.max("time_index")).scalar()
     pairs = data.select("region", "itemcode").distinct()
     future = pairs.select("region", "itemcode", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
     future = future.withColumn("time_index", (last + F.col("step")).cast("int"))
-    scored = linear.transform(future)
+    scored = linear.predict(scaler.transform(future))
     raw = F.col("prediction")
     total = F.floor(F.sum(raw).over(Window.partitionBy("region", "itemcode"))).cast("bigint")
     return scored.select("region", "itemcode", F.col("step").cast("int"), "time_index",

@@ -9,6 +9,7 @@ a DataFrame. Fitted models and reports are written under the shared folder.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -267,6 +268,29 @@ def _one_class_safe(scored: DataFrame, train: DataFrame):
     return F.when(classes < 2, only).otherwise(L.positive_probability()).cast("double")
 
 
+def purchase_backtest(spark: SparkSession, data_dir: str, step: int = 90) -> DataFrame:
+    """How well the purchase model, fitted on the customers ``step`` days earlier, told buyers at every past cutoff.
+
+    The outcomes it learns from end at the cutoff it is judged at, so no later
+    sale can help it.
+    """
+    snapshots = _doubles(customers.repeated_snapshots(load_sales(spark, data_dir), step), SNAPSHOT)
+    data = cut_lineage(snapshots.withColumn("label", F.col("purchase_next").cast("double")))
+    cutoffs = [r.cutoff for r in data.select("cutoff").distinct().orderBy("cutoff").collect()]
+
+    def judge(pair) -> tuple:
+        train, test = (data.where(F.col("cutoff") == cutoff) for cutoff in pair)
+        train = cut_lineage(L.balanced_weights(train, "label"))
+        model = Pipeline(stages=[*L.preprocessing(SNAPSHOT), L.logistic(train.count(), "weight")]).fit(train)
+        scored = cut_lineage(model.transform(test).select("label", _one_class_safe(model.transform(test), train).alias("score")))
+        m = L.metrics_row(scored.withColumn("prediction", (F.col("score") >= 0.5).cast("int")), "purchase").first()
+        return pair[1], m.test_rows, scored.where("label = 1").count(), m.auc, m.precision, m.recall
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(judge, zip(cutoffs, cutoffs[1:])))
+    return spark.createDataFrame(rows, "cutoff date, customers long, buyers long, auc double, precision double, recall double")
+
+
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-balanced 200-tree forest of making no order in the next 90 days."""
     data = cut_lineage(snapshot_data(spark, data_dir).withColumn("label", F.col("churn90").cast("double")))

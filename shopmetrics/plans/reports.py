@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.operators import cleaning, customers, dashboard, profiling, sales as sales_ops
+from shopmetrics.operators import customers, dashboard, profiling
 from shopmetrics.plans.jobs import load_sales
 from shopmetrics.session import job_dir
-from shopmetrics.sources import uploads
-from shopmetrics.sources.raw import read_table
 
 # Every dashboard metric table, by the name it is stored under.
 DASHBOARD_METRICS = {
@@ -65,28 +63,13 @@ def retrain_on_upload(spark: SparkSession, data_dir: str, alpha: float = 0.7) ->
     Uploaded order lines, order headers and customer records replace stored rows
     of the same key. Returns the new model comparison.
     """
-    from shopmetrics.operators import uploads_merge as merge
     from shopmetrics.plans import learning as L
     from shopmetrics.plans.models import RFM, _doubles
     from shopmetrics.operators import splits
     from shopmetrics.session import cut_lineage
 
-    raw = read_table(spark, data_dir, "upload_lines")
-    parsed = cut_lineage(uploads.parse_upload_files(raw))
-    names = raw.select("file_id", "file_name").distinct()
-    stored = cleaning.clean_order_lines(read_table(spark, data_dir, "order_lines"))
-    lines = merge.merge_lines(stored, parsed, names).drop("source")
-    headers = merge.merge_rows(cleaning.clean_order_headers(read_table(spark, data_dir, "order_headers")),
-                               merge.uploaded_headers(parsed, names), "orderid").drop("source")
-    shoppers = merge.merge_rows(cleaning.clean_shoppers(read_table(spark, data_dir, "shoppers")),
-                                merge.uploaded_shoppers(parsed, names), "userid").drop("source", "namesurname")
-    joined = lines.join(headers, "orderid", "left").join(shoppers, "userid", "left")
-    sales = joined.select("*", F.year("date_").alias("year"), F.month("date_").alias("month"),
-                          (F.lit(2024) - F.year("userbirthdate")).cast("int").alias("age")).select(
-        *sales_ops.SALES_COLUMNS)
     base = job_dir(spark, "retrain_on_upload")
-    sales_ops.write_sales(sales, f"{base}/sales")
-    sales = sales_ops.read_sales(spark, f"{base}/sales")
+    sales = load_sales(spark, data_dir, uploaded=True)
     labelled = customers.customer_profit_label(sales, alpha)
     data = _doubles(labelled, RFM).withColumn("label", F.col("is_profit").cast("double")).dropna(subset=RFM)
     data = cut_lineage(L.balanced_weights(splits.random_split(data, "userid", 0.2, L.SEED), "label"))
