@@ -8,7 +8,6 @@ words, each word used once, and judges the share of the item that is covered.
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -36,43 +35,89 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ta.word_hashes(_LOWER[data], starts, ends), rows
 
 
-def tile(seeds: list[tuple[int, int]], length: int) -> list[tuple[int, int, int]]:
-    """Greedy tiles (start in text, start in item, words) from seed matches.
+def tile(runs: list[tuple[int, int, int]], length: int) -> list[tuple[int, int, int]]:
+    """Greedy tiles (start in text, start in item, words) from all longest common runs, given in the same form.
 
-    ``seeds`` are all pairs of places where ``length`` words agree. Neighbouring
-    seeds on a diagonal form one run. The longest run is marked first (ties: the
-    earliest in the text, then in the item); runs that overlap marked words are
-    cut to their free parts, which count if they still have ``length`` words.
+    The longest run is marked first (ties: the earliest in the text, then in the
+    item); runs that overlap marked words are cut to their free parts, which
+    count if they still have ``length`` words.
     """
-    runs: dict[tuple[int, int], int] = {}
-    last: dict[int, tuple[int, int]] = {}
-    for i, j in sorted(seeds):
-        start = last.get(i - j)
-        if start is None or start[0] + runs[start] - length + 1 != i:
-            start = last[i - j] = (i, j)
-        runs[start] = i - start[0] + length
-    queue = [(-n, i, j) for (i, j), n in runs.items()]
+    queue = [(-n, i, j) for i, j, n in runs]
     heapq.heapify(queue)
-    in_text: set[int] = set()
-    in_item: set[int] = set()
+    in_text, in_item = (np.zeros(max((run[side] + run[2] for run in runs), default=0), bool) for side in (0, 1))
     tiles = []
     while queue:
         n, i, j = heapq.heappop(queue)
-        free = [i + x not in in_text and j + x not in in_item for x in range(-n)]
-        if all(free):
+        taken = in_text[i:i - n] | in_item[j:j - n]
+        if not taken.any():
             tiles.append((i, j, -n))
-            in_text.update(range(i, i - n))
-            in_item.update(range(j, j - n))
+            in_text[i:i - n] = in_item[j:j - n] = True
             continue
-        start = 0
-        for x in range(-n + 1):
-            if x == -n or not free[x]:
-                if x - start >= length:
-                    heapq.heappush(queue, (start - x, i + start, j + start))
-                start = x + 1
+        edges = np.flatnonzero(np.diff(np.r_[True, taken, True]))
+        for start, end in edges.reshape(-1, 2).tolist():
+            if end - start >= length:
+                heapq.heappush(queue, (start - end, i + start, j + start))
     return tiles
 
 
+def _beside(ranks: np.ndarray, starts: np.ndarray, rows: np.ndarray, step: int, none: int) -> np.ndarray:
+    """Rank of the run of words that starts one word before (-1) or after (1) each one, ``none`` at a text's edge."""
+    near, near_start, near_row = (np.roll(a, -step) for a in (ranks, starts, rows))
+    return np.where((near_start == starts + step) & (near_row == rows), near, none)
+
+
+class _Grams:
+    """All runs of ``n`` words of some benchmark items, ready to be met with those of texts."""
+
+    def __init__(self, words: np.ndarray, bounds: np.ndarray, n: int, wanted: np.ndarray):
+        starts = ta.gram_starts(bounds, n)
+        owner = ta.row_of(bounds, starts)
+        starts, owner = starts[wanted[owner]], owner[wanted[owner]]
+        self.n, self.owner, self.place = n, owner, starts - bounds[owner]
+        self.known, ranks = np.unique(ta.span_hashes(words, starts, starts + n, ta.WORD_BASE), return_inverse=True)
+        self.width = len(self.known) + 2
+        keys = [ranks * self.width + _beside(ranks, starts, owner, step, self.width - 2) for step in (-1, 1)]
+        self.order = [np.argsort(k, kind="stable") for k in keys]
+        self.keys = [k[order] for k, order in zip(keys, self.order)]
+
+    def _edges(self, side: int, ranks: np.ndarray, beside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (text run, item run) of equal words whose neighbours on one side differ."""
+        keys, first = self.keys[side], ranks * self.width
+        cuts = [np.searchsorted(keys, k) for k in (first, first + beside, first + beside + 1, first + self.width)]
+        texts, items = [], []
+        for low, high in (cuts[:2], cuts[2:]):
+            count = high - low
+            texts.append(np.repeat(np.arange(len(ranks)), count))
+            items.append(np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count))
+        return np.concatenate(texts), self.order[side][np.concatenate(items)]
+
+    def common_runs(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Longest common runs of at least ``n`` words: columns row, item, start in text, start in item, words.
+
+        A run is known by its first and its last ``n`` words. Only these edges are
+        listed, so a word repeated throughout both texts costs no more than one
+        run for each way to lay one text along the other.
+        """
+        starts = ta.gram_starts(bounds, self.n)
+        if not len(starts) or not len(self.known):
+            return np.empty((0, 5), np.int64)
+        rows = ta.row_of(bounds, starts)
+        hashes = ta.span_hashes(words, starts, starts + self.n, ta.WORD_BASE)
+        ranks = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        hit = self.known[ranks] == hashes
+        ranks = np.where(hit, ranks, self.width - 1)
+        edges = []
+        for side, step in enumerate((-1, 1)):
+            beside = _beside(ranks, starts, rows, step, self.width - 1)
+            text, item = self._edges(side, ranks[hit], beside[hit])
+            text = np.flatnonzero(hit)[text]
+            i, j = starts[text] - bounds[rows[text]], self.place[item]
+            order = np.lexsort((i, i - j, self.owner[item], rows[text]))
+            edges.append(np.column_stack([rows[text], self.owner[item], i, j])[order])
+        first, last = edges  # the edges of one diagonal alternate, so both lists pair up
+        return np.column_stack([first, last[:, 2] - first[:, 2] + self.n])
+
+
 class _Items:
     """Word-run index of one block of benchmark items."""
 
@@ -81,35 +126,22 @@ class _Items:
         self.ids = [r.item_id for r in rows]
         self.sizes = np.diff(bounds)
         self.length = length
-        self.grams = {}
-        for n in {min(int(size), length) for size in self.sizes if size}:
-            starts = ta.gram_starts(bounds, n)
-            owner = ta.row_of(bounds, starts)
-            keep = np.minimum(self.sizes[owner], length) == n
-            starts, owner = starts[keep], owner[keep]
-            hashes = ta.span_hashes(words, starts, starts + n, ta.WORD_BASE)
-            order = np.argsort(hashes, kind="stable")
-            self.grams[n] = hashes[order], owner[order], (starts - bounds[owner])[order]
+        needed = np.minimum(self.sizes, length)
+        self.grams = [_Grams(words, bounds, n, needed == n) for n in np.unique(needed[needed > 0]).tolist()]
 
     def matches(self, column: pa.Array, min_coverage: float) -> list[list[dict]]:
         words, bounds = _words(column)
-        seeds = defaultdict(list)
-        for n, (known, owner, place) in self.grams.items():
-            starts = ta.gram_starts(bounds, n)
-            hashes = ta.span_hashes(words, starts, starts + n, ta.WORD_BASE)
-            first = np.searchsorted(known, hashes)
-            hits = np.flatnonzero(known[np.minimum(first, len(known) - 1)] == hashes)
-            rows = ta.row_of(bounds, starts[hits])
-            for hit, row in zip(hits.tolist(), rows.tolist()):
-                for k in range(first[hit], np.searchsorted(known, hashes[hit], side="right")):
-                    seeds[row, int(owner[k])].append((int(starts[hit] - bounds[row]), int(place[k])))
+        runs = np.concatenate([np.empty((0, 5), np.int64), *(grams.common_runs(words, bounds) for grams in self.grams)])
+        runs = runs[np.lexsort((runs[:, 1], runs[:, 0]))]
         found: list[list[dict]] = [[] for _ in range(len(column))]
-        for (row, item), pairs in sorted(seeds.items()):
+        for pairs in np.split(runs, np.flatnonzero(np.diff(runs[:, :2], axis=0).any(axis=1)) + 1) if len(runs) else []:
+            row, item = pairs[0, :2].tolist()
             size = int(self.sizes[item])
-            # No cover can exceed the item's words that some seed touches.
-            if len({j + x for j in {j for _, j in pairs} for x in range(min(size, self.length))}) < min_coverage * size:
+            # No cover can exceed the item's words that some run touches.
+            touched = np.bincount(pairs[:, 3], minlength=size + 1) - np.bincount(pairs[:, 3] + pairs[:, 4], minlength=size + 1)
+            if np.count_nonzero(np.cumsum(touched)) < min_coverage * size:
                 continue
-            tiles = tile(pairs, min(size, self.length))
+            tiles = tile([tuple(run) for run in pairs[:, 2:].tolist()], min(size, self.length))
             coverage = sum(n for _, _, n in tiles) / size
             if coverage >= min_coverage:
                 found[row].append({"item_id": self.ids[item], "coverage": coverage, "n_tiles": len(tiles)})

@@ -167,8 +167,57 @@ def test_benchmark_items_are_found_reordered_and_cut(spark):
 
 
 def test_tiles_take_the_longest_run_first():
-    seeds = [(i, i) for i in range(8)] + [(20 + i, 4 + i) for i in range(10)]
-    assert decontamination.tile(seeds, 3) == [(20, 4, 12), (0, 0, 4)]
+    assert decontamination.tile([(0, 0, 10), (20, 4, 12)], 3) == [(20, 4, 12), (0, 0, 4)]
+
+
+def tiled(text: list[str], item: list[str], length: int) -> tuple[int, int]:
+    """Words covered and tiles, by looking for the longest free common run again and again."""
+    text, item, covered, tiles = list(text), list(item), 0, 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(text)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(text) and j + n < len(item) and text[i + n] is not None and text[i + n] == item[j + n]:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < length:
+            return covered, tiles
+        text[i:i + n], item[j:j + n] = [None] * n, [None] * n
+        covered, tiles = covered + n, tiles + 1
+
+
+def test_tiling_equals_brute_force():
+    import random
+    from types import SimpleNamespace
+
+    import pyarrow as pa
+
+    draw = random.Random(3)
+    for letters in ("a", "ab", "abcd"):
+        texts, items = ([[draw.choice(letters) for _ in range(draw.randrange(40))] for _ in range(25)] for _ in range(2))
+        index = decontamination._Items([SimpleNamespace(item_id=k, text=" ".join(t)) for k, t in enumerate(items)], 5)
+        found = index.matches(pa.array([" ".join(t) for t in texts]), 0.3)
+        for text, matches in zip(texts, found):
+            want = []
+            for k, item in enumerate(items):
+                covered, tiles = tiled(text, item, min(5, len(item))) if item else (0, 0)
+                if item and covered >= 0.3 * len(item):
+                    want.append((k, covered / len(item), tiles))
+            assert sorted((m["item_id"], m["coverage"], m["n_tiles"]) for m in matches) == want
+
+
+def test_one_repeated_word_is_no_burden():
+    import time
+    from types import SimpleNamespace
+
+    import pyarrow as pa
+
+    words = " ".join(["na"] * 20_000)
+    start = time.monotonic()
+    found = decontamination._Items([SimpleNamespace(item_id=1, text=words)], 5).matches(pa.array([words + " na"]), 0.5)
+    assert found == [[{"item_id": 1, "coverage": 1.0, "n_tiles": 1}]] and time.monotonic() - start < 20
 
 
 def test_empty_benchmark(spark):
