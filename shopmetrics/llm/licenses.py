@@ -49,6 +49,12 @@ SENTENCES = {
     26: "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
         "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
         "your option) any later version.",
+    27: "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License version 2 as published by the Free Software Foundation.",
+    28: "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; version 2 of the License.",
+    29: "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License version 3 as published by the Free Software Foundation.",
     30: "Licensed under CC BY-NC 4.0.",
     31: "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     32: "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
@@ -61,6 +67,10 @@ SENTENCES = {
         "following disclaimer in the documentation and/or other materials provided with the distribution.",
     43: "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
         "promote products derived from this software without specific prior written permission.",
+    44: "All advertising materials mentioning features or use of this software must display the following "
+        "acknowledgement:",
+    45: "The name of the author may not be used to endorse or promote products derived from this software without "
+        "specific prior written permission.",
     50: "All rights reserved.",
     # The version number behind "v." counts as a sentence of its own.
     60: "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
@@ -114,10 +124,15 @@ RULES = [
     ("Apache-2.0", (1,)),
     ("MIT", (11, 12)),
     ("MIT", (10,)),
+    ("BSD-4-Clause", (40, 41, 42, 44, 43)),
     ("BSD-3-Clause", (40, 41, 42, 43)),
+    ("BSD-3-Clause", (40, 41, 42, 45)),
     ("BSD-2-Clause", (40, 41, 42)),
     ("GPL-3.0-or-later", (21,)),
     ("GPL-2.0-or-later", (22,)),
+    ("GPL-2.0", (27,)),
+    ("GPL-2.0", (28,)),
+    ("GPL-3.0", (29,)),
     ("GPL-3.0", (20,)),
     ("CC-BY-NC-4.0", (30,)),
     ("CC-BY-NC-4.0", (32,)),
@@ -141,13 +156,29 @@ _SIGNS = ("licen", "copyright", "redistribution", "rights reserved", "public dom
 # The openings of short notices, which all mean the same, in normalised text.
 _OPENING = (r"^(?:(?:this|the) [a-z]+ is )?(?:(?:licensed|released|distributed|available|made available) under "
             r"(?:the terms of )?(?:the |an? )?|spdx license identifier )")
+# Places where a notice names its own holder or kind of work, in normalised text, and what stands for all of them.
+# A holder such as "Example Inc." ends a sentence of its own, so only what follows the name counts.
+_VARIABLE = ((r"^(?:neither the names? of .{1,200}? )?nor the names? of (?:its|their|the|any) (?:other )?contributors ",
+              "nor the names of its contributors "),
+             (r"^this (?:file|module|software|package|script|code|application|driver) is free software ",
+              "this program is free software "))
 _TAG = "spdx-license-identifier:"
 _SENTENCE_END = r"[.!?:]+(?=\s|$)|\n[ \t\r]*\n"
 _SENTENCE, _LINE = "\x01", "\x02"
 
 
 def _normalised(sentence: str) -> str:
-    return re.sub(_OPENING, "under ", re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip())
+    sentence = re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
+    for pattern, usual in ((_OPENING, "under "), *_VARIABLE):
+        sentence = re.sub(pattern, usual, sentence)
+    return sentence
+
+
+def _uniform(sentence: Column) -> Column:
+    """A normalised sentence with the usual wording where notices differ."""
+    for pattern, usual in ((_OPENING, "under "), *_VARIABLE):
+        sentence = F.regexp_replace(sentence, pattern, usual)
+    return sentence
 
 
 def _known_sentences(text: Column) -> Column:
@@ -163,8 +194,7 @@ def _known_sentences(text: Column) -> Column:
     plain = F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}{_SENTENCE}{_LINE}]+", " ")
 
     def numbers(parts: Column) -> Column:
-        parts = F.transform(parts, lambda s: F.regexp_replace(
-            F.trim(F.regexp_replace(s, f"[ {_LINE}]+", " ")), _OPENING, "under "))
+        parts = F.transform(parts, lambda s: _uniform(F.trim(F.regexp_replace(s, f"[ {_LINE}]+", " "))))
         return F.transform(F.filter(parts, lambda s: s.isin(list(known))), lambda s: F.element_at(number_of, s))
 
     # A line repeats what the sentences show, unless it stood inside an unfinished one.
@@ -180,7 +210,9 @@ def recognise_licenses(docs: DataFrame) -> DataFrame:
     Sentences end at a full stop, an exclamation or question mark or a colon
     before white space, or at an empty line, so that wrapped notices stay whole.
     A notice on a line of its own counts too, even between unfinished sentences.
-    Case, punctuation and comment marks are ignored. ``licenses`` lists each
+    Case, punctuation and comment marks are ignored, and so is who a notice names
+    as its holder. "All rights reserved." counts as proprietary unless the next
+    known sentence states a licence. ``licenses`` lists each
     licence once, in the order of the text; ``license_sentences`` holds the
     known sentences that no rule explains. Both are empty arrays for null and
     empty texts and for texts without a notice. Columns of these names are
@@ -194,6 +226,8 @@ def recognise_licenses(docs: DataFrame) -> DataFrame:
     sequence = F.array_join(F.transform(found, lambda n: F.concat(F.lit("<"), n.cast("string"), F.lit(">"))), "")
     for name, numbers in RULES:
         sequence = F.replace(sequence, F.lit("".join(f"<{n}>" for n in numbers)), F.lit(f"[{name}]"))
+    # "All rights reserved." usually opens a notice that then grants rights.
+    sequence = F.regexp_replace(sequence, r"(?:\[proprietary\])+(?=\[(?!proprietary))", "")
     return (docs.withColumn("license_sentences", sequence)
             .withColumn("licenses", F.array_distinct(
                 F.regexp_extract_all("license_sentences", F.lit(r"\[([^\]]+)\]"), F.lit(1))))

@@ -69,6 +69,66 @@ def test_licences_by_sentence(spark):
     assert licenses.recognise_licenses(part).first().license_sentences == [12]
 
 
+BSD = """Copyright (c) 1990, 1993
+ *      The Regents of the University of Anywhere.  All rights reserved.
+ *
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:
+ * 1. Redistributions of source code must retain the above copyright
+ *    notice, this list of conditions and the following disclaimer.
+ * 2. Redistributions in binary form must reproduce the above copyright
+ *    notice, this list of conditions and the following disclaimer in the
+ *    documentation and/or other materials provided with the distribution.
+"""
+THIRD = """ * {} Neither the name of {} nor the names of its contributors
+ *    may be used to endorse or promote products derived from this software
+ *    without specific prior written permission.
+"""
+ADVERTISING = """ * 3. All advertising materials mentioning features or use of this software
+ *    must display the following acknowledgement:
+ *      This product includes software developed by the University.
+"""
+
+
+def test_notices_as_projects_write_them(spark):
+    gpl = ("This {} is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License{} "
+           "as\n# published by the Free Software Foundation{}.")
+    texts = {
+        BSD: ["BSD-2-Clause"], BSD + THIRD.format("3.", "the University"): ["BSD-3-Clause"],
+        BSD + THIRD.format("3.", "Example Inc."): ["BSD-3-Clause"], BSD + ADVERTISING + THIRD.format("4.", "the University"): ["BSD-4-Clause"],
+        gpl.format("program", " version 2", ""): ["GPL-2.0"], gpl.format("file", ", version 2,", ""): ["GPL-2.0"],
+        gpl.format("module", "", "; version 2 of the License"): ["GPL-2.0"],
+        "Copyright 2020 Ada. All rights reserved.\nReleased under the MIT License.": ["MIT"],
+        "Released under the MIT License.\nThe pictures: all rights reserved. Do not copy. All rights reserved.": ["MIT", "proprietary"],
+    }
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.licenses for r in licenses.recognise_licenses(rows).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_notices_among_other_sentences(spark):
+    """Whatever stands between the notices, each is found once and in order."""
+    import random
+
+    draw = random.Random(4)
+    notices = {f"Licensed under {names[-1]}.": names[0] for names in licenses.NAMES.values()}
+    rows, want = [], []
+    for i in range(60):
+        parts, names = [], []
+        for _ in range(draw.randrange(12)):
+            if draw.random() < 0.4:
+                notice = draw.choice(list(notices))
+                parts.append(notice)
+                names += [notices[notice]] if notices[notice] not in names else []
+            else:
+                parts.append(sentence(draw, draw.randrange(1, 9)).capitalize() + draw.choice(".!?"))
+        rows.append((i, draw.choice([" ", "\n", "\n\n"]).join(parts)))
+        want.append(names)
+    found = licenses.recognise_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licenses for r in found] == want
+
+
 def test_common_licences_are_known(spark):
     texts = {"Licensed under the MIT License.": "MIT", "This project is licensed under the MIT License.": "MIT",
              "Licensed under CC BY 4.0.": "CC-BY-4.0", "Released under CC BY-SA 4.0.": "CC-BY-SA-4.0",
