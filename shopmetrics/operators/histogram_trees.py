@@ -6,10 +6,14 @@ level, each task adds up its rows by node and value, the sums are shuffled by
 node, and only the best split of each node reaches the driver. A category split
 sets one category apart from all others, which is the split of its indicator
 column. All trees of a forest grow at once; boosted trees grow one by one.
+Training sets small enough for one task grow all their trees there by the same
+steps, so that many settings can be fitted side by side.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +33,8 @@ BINS = 32
 ROUNDS_PER_STORE = 20
 ROWS_PER_TASK = 100_000
 _SPLIT = "node bigint, column int, cut int, gain double, left array<double>, total array<double>"
+_SPLIT_FIELDS = pa.schema([("node", pa.int64()), ("column", pa.int32()), ("cut", pa.int32()), ("gain", pa.float64()),
+                           ("left", pa.list_(pa.float64())), ("total", pa.list_(pa.float64()))])
 
 
 class Growth(NamedTuple):
@@ -81,11 +87,13 @@ class Trees:
             setattr(self, name, np.concatenate([old, np.full(count, fill, old.dtype) if np.isscalar(fill) else fill]))
         return np.arange(first, first + count)
 
-    def leaves(self, bins: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        """The leaf of each row in each of the trees that start at ``roots``."""
+    def leaves(self, bins: np.ndarray, roots: np.ndarray, depth: int | None = None) -> np.ndarray:
+        """The leaf of each row in each of the trees that start at ``roots``, or its node at ``depth`` if that is higher."""
         node = np.tile(roots, (len(bins), 1))
         row, tree = np.nonzero(self.column[node] >= 0)
-        while len(row):
+        level = 0
+        while len(row) and level != depth:
+            level += 1
             at = node[row, tree]
             column, value = self.column[at], bins[row, self.column[at]]
             second = np.where(column < self.numbers, value > self.cut[at], value != self.cut[at])
@@ -94,6 +102,18 @@ class Trees:
             row, tree = row[inner], tree[inner]
         return node
 
+    @classmethod
+    def joined(cls, blocks: list[Trees]) -> Trees:
+        """All trees of the blocks in one table, in their order."""
+        whole = cls(blocks[0].numbers)
+        firsts = np.cumsum([0, *(len(b.column) for b in blocks[:-1])])
+        for name in ("column", "cut", "value", "gain", "mark"):
+            setattr(whole, name, np.concatenate([getattr(b, name) for b in blocks]))
+        whole.child = np.concatenate([np.where(b.child < 0, -1, b.child + first) for b, first in zip(blocks, firsts)])
+        for name in ("tree", "roots"):
+            setattr(whole, name, np.concatenate([getattr(b, name) + first for b, first in zip(blocks, firsts)]))
+        return whole
+
 
 def _draws(*parts: np.ndarray | int) -> np.ndarray:
     """Repeatable random 64-bit numbers for each combination of the parts."""
@@ -107,7 +127,9 @@ def _draws(*parts: np.ndarray | int) -> np.ndarray:
 
 
 def _copies(keys: np.ndarray, trees: np.ndarray, growth: Growth) -> np.ndarray:
-    """How often each tree sees each row: a bootstrap draw, or a share of the rows."""
+    """How often each tree sees each row: a bootstrap draw, or a share of the rows. ``trees`` holds the marks of roots."""
+    if not growth.bootstrap and growth.share >= 1:
+        return np.ones((len(keys), len(trees)))
     draw = _draws(keys[:, None], trees[None, :], growth.seed) / 2.0 ** 64
     if growth.bootstrap:
         return np.searchsorted(np.cumsum(np.exp(-1) / np.array([1, 1, 2, 6, 24, 120, 720])), draw).astype(float)
@@ -123,6 +145,14 @@ def _tried(marks: np.ndarray, columns: Columns, growth: Growth) -> np.ndarray |
     return np.unique(np.arange(len(marks))[:, None] * count + drawn.astype(np.int64))
 
 
+def _grouped(cells: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells below ``size`` in order, and the place of each entry among them."""
+    if size > 4 * len(cells):
+        return np.unique(cells, return_inverse=True)
+    found = np.bincount(cells, minlength=size) > 0
+    return np.flatnonzero(found), (np.cumsum(found) - 1)[cells]
+
+
 def _level_sums(trees: Trees, roots: np.ndarray, done: np.ndarray, nodes: np.ndarray, columns: Columns, growth: Growth):
     """Rows, gradients and curvatures by open node and value, for the rows of one task."""
     offsets, numbers = columns.offsets(), len(columns.bounds)
@@ -140,7 +170,7 @@ def _level_sums(trees: Trees, roots: np.ndarray, done: np.ndarray, nodes: np.nda
                 share = 1 / (1 + np.exp(-score - trees.value[trees.leaves(bins, done)].sum(axis=1)))
                 slope, curve = label - share, share * (1 - share)
             at = place[trees.leaves(bins, roots)]
-            copies = _copies(batch["key"].to_numpy(), roots, growth) * weight[:, None]
+            copies = _copies(batch["key"].to_numpy(), trees.mark[roots], growth) * weight[:, None]
             row, tree = np.nonzero((at >= 0) & (copies > 0))
             at, copies = at[row, tree], copies[row, tree]
             cells, rows = [at * width + offsets[-1]], [np.arange(len(at))]
@@ -156,7 +186,7 @@ def _level_sums(trees: Trees, roots: np.ndarray, done: np.ndarray, nodes: np.nda
                 cells.append(at[known] * width + offsets[column] + value[known])
                 rows.append(known)
             cells, rows = np.concatenate(cells), np.concatenate(rows)
-            cells, inverse = np.unique(cells, return_inverse=True)
+            cells, inverse = _grouped(cells, len(nodes) * width)
             sums = [np.bincount(inverse, (copies * part)[rows], len(cells))
                     for part in (np.ones(len(row)), slope[row], curve[row])]
             yield pa.RecordBatch.from_arrays([pa.array(cells // width), pa.array(cells), *map(pa.array, sums)],
@@ -174,14 +204,17 @@ def _best_splits(nodes: np.ndarray, marks: np.ndarray, columns: Columns, growth:
         table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
         if not table:
             return
-        cells, inverse = np.unique(table["cell"].to_numpy(), return_inverse=True)
+        cells, inverse = _grouped(table["cell"].to_numpy(), len(nodes) * width)
+        if not len(cells):
+            return
         sums = np.stack([np.bincount(inverse, table[c].to_numpy(), len(cells)) for c in ("rows", "slope", "curve")])
         at, value = np.divmod(cells, width)
         is_total = value == width - 1
         total = sums[:, is_total][:, np.searchsorted(at[is_total], at)]
         column = np.searchsorted(offsets, value, side="right") - 1
         group = at * len(offsets) + column
-        first = np.searchsorted(group, group)
+        starts = np.r_[True, group[1:] != group[:-1]]
+        first = np.flatnonzero(starts)[np.cumsum(starts) - 1]
         running = np.concatenate([np.zeros((3, 1)), np.cumsum(sums, axis=1)], axis=1)
         number = column < numbers
         left = np.where(number, running[:, 1:] - running[:, first], sums)
@@ -202,8 +235,10 @@ def _best_splits(nodes: np.ndarray, marks: np.ndarray, columns: Columns, growth:
 
         gain = np.where(allowed & (left[0] >= growth.min_rows) & (right[0] >= growth.min_rows - 1e-9) & (right[0] > 1e-9),
                         worth(left) + worth(right) - worth(total), -1)
-        order = np.lexsort((cells, -gain, at))
-        best = order[np.r_[True, at[order][1:] != at[order][:-1]]]
+        starts = np.r_[True, at[1:] != at[:-1]]
+        most = np.maximum.reduceat(gain, np.flatnonzero(starts))
+        best = np.flatnonzero(gain == most[np.cumsum(starts) - 1])
+        best = best[np.r_[True, at[best][1:] != at[best][:-1]]]
         best = best[gain[best] > 1e-9]
         yield pa.RecordBatch.from_arrays([
             pa.array(nodes[at[best]]), pa.array(column[best].astype(np.int32)), pa.array(cut[best].astype(np.int32)),
@@ -213,28 +248,54 @@ def _best_splits(nodes: np.ndarray, marks: np.ndarray, columns: Columns, growth:
     return choose
 
 
-def grow(data: DataFrame, columns: Columns, growth: Growth) -> tuple[Trees, float]:
-    """Grow trees on binned rows (``bins``, ``label`` 0 or 1, ``weight``, ``key``); returns them with the first score."""
-    trees = Trees(len(columns.bounds))
+def grow(data: DataFrame, columns: Columns, growth: Growth, one_task: bool = False) -> tuple[Trees, float]:
+    """Grow trees on binned rows (``bins``, ``label`` 0 or 1, ``weight``, ``key``); returns them with the first score.
+
+    With ``one_task`` all rows go to one task, which grows all trees without a job per level.
+    """
     mean = data.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0] or 0.0
     start = float(np.log(max(mean, 1e-9) / max(1 - mean, 1e-9))) if growth.boosted else 0.0
-    data, stored = data.withColumn("score", F.lit(start)), 0
+    data = data.withColumn("score", F.lit(start))
+    if not one_task:
+        return _grow(data, columns, growth, mean, _splits_by_jobs, _scored_by_job, ROUNDS_PER_STORE), start
+
+    def grow_here(batches):
+        rows = pa.Table.from_batches(batches).combine_chunks().to_batches()
+        trees = _grow(rows, columns, growth, mean, lambda rows, sums, choose: pa.Table.from_batches(
+            choose(sums(rows)), _SPLIT_FIELDS), lambda rows, add: list(add(rows)), 1)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(trees)], pa.binary())], ["trees"])
+
+    return pickle.loads(data.coalesce(1).mapInArrow(grow_here, "trees binary").collect()[0][0]), start
+
+
+def _splits_by_jobs(data: DataFrame, sums: Callable, choose: Callable) -> pa.Table:
+    added = data.mapInArrow(sums, "place bigint, cell bigint, rows double, slope double, curve double")
+    return added.repartition("place").mapInArrow(choose, _SPLIT).toArrow()
+
+
+def _scored_by_job(data: DataFrame, add: Callable) -> DataFrame:
+    return cut_lineage(data.mapInArrow(add, data.schema))
+
+
+def _grow(data, columns: Columns, growth: Growth, mean: float, best_splits: Callable, scored: Callable, keep: int) -> Trees:
+    """Grow trees level by level. ``best_splits`` runs the two steps of a level on the rows, and ``scored`` adds
+    the scores of the last ``keep`` boosted trees to them."""
+    blocks = [Trees(len(columns.bounds))]
     for number in range(growth.trees if growth.boosted else 1):
-        if growth.boosted and number - stored == ROUNDS_PER_STORE:
-            data, stored = _with_scores(data, trees, trees.roots[stored:number]), number
+        if growth.boosted and len(blocks[-1].roots) == keep:
+            data = scored(data, _adds_scores(blocks[-1]))
+            blocks.append(Trees(len(columns.bounds)))
+        trees = blocks[-1]
         together = np.arange(number, number + (1 if growth.boosted else growth.trees))
-        roots = trees.add(np.full(len(together), 0.0 if growth.boosted else mean), _draws(together))
-        done, nodes = trees.roots[stored:], roots
+        roots = nodes = trees.add(np.full(len(together), 0.0 if growth.boosted else mean), _draws(together))
         for _ in range(growth.depth):
             if not len(nodes):
                 break
-            unfinished = np.unique(trees.tree[nodes])
-            sums = data.mapInArrow(_level_sums(trees, unfinished, done, nodes, columns, growth),
-                                   "place bigint, cell bigint, rows double, slope double, curve double")
-            splits = sums.repartition("place").mapInArrow(_best_splits(nodes, trees.mark[nodes], columns, growth), _SPLIT).toArrow()
+            splits = best_splits(data, _level_sums(trees, np.unique(trees.tree[nodes]), trees.roots, nodes, columns, growth),
+                                 _best_splits(nodes, trees.mark[nodes], columns, growth))
             nodes = _split(trees, splits, growth)
         trees.roots = np.concatenate([trees.roots, roots])
-    return trees, start
+    return Trees.joined(blocks)
 
 
 def _split(trees: Trees, splits: pa.Table, growth: Growth) -> np.ndarray:
@@ -253,14 +314,14 @@ def _split(trees: Trees, splits: pa.Table, growth: Growth) -> np.ndarray:
     return children[mixed & (rows >= 2 * growth.min_rows)]
 
 
-def _with_scores(data: DataFrame, trees: Trees, roots: np.ndarray) -> DataFrame:
+def _adds_scores(trees: Trees) -> Callable:
     def add(batches):
         for batch in batches:
             bins = batch["bins"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            score = batch["score"].to_numpy() + trees.value[trees.leaves(bins, roots)].sum(axis=1)
+            score = batch["score"].to_numpy() + trees.value[trees.leaves(bins, trees.roots)].sum(axis=1)
             yield batch.set_column(batch.schema.get_field_index("score"), "score", pa.array(score))
 
-    return cut_lineage(data.mapInArrow(add, data.schema))
+    return add
 
 
 class _TreeParams(Params):
@@ -270,11 +331,19 @@ class _TreeParams(Params):
     growth = Param(Params._dummy(), "growth", "the fields of Growth", typeConverter=TypeConverters.identity)
 
 
+def probabilities(trees: Trees, columns: Columns, start: float, boosted: bool, numbers: np.ndarray, codes: np.ndarray,
+                  parts: list[tuple[int, int | None]]) -> np.ndarray:
+    """Probability of label 1 for each row and part of the model: its first trees, cut at a depth (None: whole trees)."""
+    bins, roots = columns.binned(numbers, codes), trees.roots[:max(count for count, _ in parts)]
+    votes = {depth: np.cumsum(trees.value[trees.leaves(bins, roots, depth)], axis=1) for depth in {d for _, d in parts}}
+    sums = np.column_stack([votes[depth][:, count - 1] for count, depth in parts])
+    return 1 / (1 + np.exp(-start - sums)) if boosted else sums / np.array([count for count, _ in parts])
+
+
 def probability(trees: Trees, columns: Columns, start: float, boosted: bool, numbers: np.ndarray, codes: np.ndarray,
                 count: int | None = None) -> np.ndarray:
     """Probability of label 1 for each row, from the first ``count`` trees or all of them."""
-    votes = trees.value[trees.leaves(columns.binned(numbers, codes), trees.roots[:count])]
-    return 1 / (1 + np.exp(-start - votes.sum(axis=1))) if boosted else votes.mean(axis=1)
+    return probabilities(trees, columns, start, boosted, numbers, codes, [(count or len(trees.roots), None)])[:, 0]
 
 
 class HistogramTreesModel(Model, _TreeParams, MLReadable, MLWritable):
@@ -299,6 +368,27 @@ class HistogramTreesModel(Model, _TreeParams, MLReadable, MLWritable):
             "probability": array_to_vector(F.array(1 - F.col("_share"), F.col("_share"))),
             "prediction": (F.col("_share") > 0.5).cast("double")}).drop("_share")
 
+    def accuracies(self, dataset: DataFrame, parts: list[tuple[int, int | None]]) -> list[float]:
+        """Share of rows whose ``label`` each part of the model predicts: its first trees, cut at a depth.
+
+        Equals the accuracy of models with as many trees of that depth; boosted trees can't be cut.
+        """
+        number_cols, code_cols = self.getOrDefault(self.numberCols), self.getOrDefault(self.codeCols)
+        boosted, width = self.getOrDefault(self.growth)["boosted"], len(number_cols)
+        if boosted and any(depth is not None for _, depth in parts):
+            raise ValueError("boosted trees depend on the full depth of the trees before them")
+        model = dataset.sparkSession.sparkContext.broadcast((self.trees, self.columns, self.start, boosted))
+
+        @F.pandas_udf("array<boolean>")
+        def hits(label: pd.Series, *values: pd.Series) -> pd.Series:
+            rows = np.column_stack(values)
+            shares = probabilities(*model.value, rows[:, :width], rows[:, width:], parts)
+            return pd.Series(list((shares > 0.5) == (label.to_numpy() > 0.5)[:, None]))
+
+        hit = dataset.select(hits("label", *number_cols, *code_cols).alias("hit"))
+        found = hit.agg(*(F.avg(F.col("hit")[i].cast("double")) for i in range(len(parts)))).first()
+        return [0.0 if share is None else share for share in found]
+
     def importances(self) -> dict[tuple[str, int], float]:
         """Share of each number (category -1) and single category in what all splits gained."""
         inner = self.trees.column >= 0
@@ -380,9 +470,10 @@ class HistogramTrees(Estimator, _TreeParams):
         data = cut_lineage(rows.mapInArrow(bins, "bins array<int>, label double, weight double, key bigint"))
         growth = Growth(**self.getOrDefault(self.growth))
         # A level is a short job, so small inputs get few tasks; large ones keep the partitions they have, or more.
-        work = data.count() * (1 if growth.boosted else growth.trees)
+        count = data.count()
+        work = count * (1 if growth.boosted else growth.trees)
         spread = min(dataset.sparkSession.sparkContext.defaultParallelism, 1 + work // ROWS_PER_TASK)
         if data.rdd.getNumPartitions() < spread:
             data = cut_lineage(data.repartition(spread))
-        trees, start = grow(data, columns, growth)
+        trees, start = grow(data, columns, growth, one_task=0 < count and work <= ROWS_PER_TASK)
         return self._copyValues(HistogramTreesModel(trees, columns, start))

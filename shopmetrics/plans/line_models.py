@@ -8,8 +8,11 @@ every model reuses them.
 
 from __future__ import annotations
 
+import json
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,12 +22,13 @@ from shopmetrics.functions.cleaning import profit_flag
 from shopmetrics.operators import customers, evaluation, profiling, sales as sales_ops, splits, timeseries
 from shopmetrics.operators.features import ColumnStandardizer
 from shopmetrics.operators.fixed_effects import fit_effects
-from shopmetrics.operators.histogram_trees import HistogramTrees
+from shopmetrics.operators.histogram_trees import HistogramTrees, HistogramTreesModel
 from shopmetrics.operators.line_neighbors import LineNeighbors
 from shopmetrics.operators.neighbors import panel_neighbors
 from shopmetrics.plans import learning as L
-from shopmetrics.plans.jobs import job_dir_for, load_sales
+from shopmetrics.plans.jobs import job_dir_for, load_sales, stored_result
 from shopmetrics.session import cut_lineage, job_dir
+from shopmetrics.sources.export import write_delimited
 
 LINE_NUMERIC = ["amount", "unitprice", "age", "month"]
 LINE_CATEGORICAL = ["city", "district", "itemcode", "branch_id"]
@@ -62,8 +66,6 @@ def _prepared(train: DataFrame, test: DataFrame):
 
 def _fit_models(names, n, tr, te):
     """Fit the models concurrently (Spark runs jobs from several threads side by side)."""
-    from concurrent.futures import ThreadPoolExecutor
-
     def fit(name):
         return name, _line_estimator(name, n).fit(tr)
 
@@ -141,8 +143,6 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five stratified folds over the training lines, preprocessing refitted per fold."""
     data = cut_lineage(line_data(spark, data_dir).where("split = 'train'").drop("split"))
     folds = cut_lineage(splits.stratified_folds(data, "label", "orderdetailid", k, L.SEED))
-    from concurrent.futures import ThreadPoolExecutor
-
     def run_fold(f):
         train, held = folds.where(F.col("fold") != f), folds.where(F.col("fold") == f)
         prep, tr, te = _prepared(train, held)
@@ -298,11 +298,9 @@ def order_value_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.group_split(data, "userid", 0.2, L.SEED)
 
 
-def _family_estimator(family: str, params: dict):
-    if family == "random_forest":
-        return L.forest(int(params["trees"]), int(params["depth"]))
-    return GBTClassifier(featuresCol="features", labelCol="label", maxIter=int(params["trees"]),
-                         maxDepth=int(params["depth"]), stepSize=float(params["rate"]), seed=L.SEED)
+def _family_estimator(family: str, params: dict) -> HistogramTrees:
+    kind = {"bootstrap": True, "some_columns": True} if family == "random_forest" else {"boosted": True}
+    return HistogramTrees(numberCols=ORDER_FEATURES, codeCols=[], growth={**kind, **params, "seed": L.SEED})
 
 
 def sample_candidates(grid: dict, n_iter: int, seed: int) -> list[dict]:
@@ -315,83 +313,94 @@ def sample_candidates(grid: dict, n_iter: int, seed: int) -> list[dict]:
     return random.Random(seed).sample(combos, min(n_iter, len(combos)))
 
 
+def _shared_fits(family: str, candidates: list[dict]) -> list[tuple[dict, list[int]]]:
+    """The fits that cover all candidates, with the numbers of the candidates that are part of each.
+
+    The first trees of a model are those of a smaller one. Trees of a forest can also be cut at any depth.
+    """
+    groups: dict[tuple, list[int]] = {}
+    for i, params in enumerate(candidates):
+        groups.setdefault(() if family == "random_forest" else (params["depth"], params["rate"]), []).append(i)
+    return [({**candidates[members[0]], **{p: max(candidates[i][p] for i in members) for p in ("trees", "depth")}}, members)
+            for members in groups.values()]
+
+
 def random_search(spark: SparkSession, train: DataFrame, folds: DataFrame, grids: dict | None = None,
                   n_iter: int = 30, seed: int = L.SEED) -> tuple[DataFrame, dict]:
     """Grouped cross-validation of sampled candidates per family; accuracy per fold.
 
     ``folds`` maps ``orderid`` to a fold number. Returns one row per candidate and
     the best parameters per family (highest mean accuracy, first sampled on ties).
+    Candidates that are part of a larger one are scored on its fit, whose time they report.
     """
-    import json
-    import time
-
     data = cut_lineage(train.join(folds.select("orderid", "fold"), "orderid"))
     top_fold = data.select(F.max("fold")).first()[0]
     k = int(top_fold) + 1 if top_fold is not None else 0
-    assembler = VectorAssembler(inputCols=ORDER_FEATURES, outputCol="features", handleInvalid="keep")
-    prepared = cut_lineage(assembler.transform(data))
+    candidates = {family: sample_candidates(grid, n_iter, seed) for family, grid in (grids or SEARCH_GRIDS).items()}
+    fits = [(family, params, members, fold) for family, sampled in candidates.items()
+            for params, members in _shared_fits(family, sampled) for fold in range(k)]
+
+    def run(fit):
+        family, params, members, fold = fit
+        began = time.time()
+        model = _family_estimator(family, params).fit(data.where(F.col("fold") != fold))
+        seconds = time.time() - began
+        parts = [(candidates[family][i]["trees"], candidates[family][i]["depth"] if family == "random_forest" else None)
+                 for i in members]
+        found = model.accuracies(data.where(F.col("fold") == fold), parts)
+        return {(family, i, fold): (accuracy, seconds) for i, accuracy in zip(members, found)}
+
+    # The longest fits start first, so that none is left running alone at the end.
+    fits.sort(key=lambda fit: -fit[1]["trees"] * fit[1]["depth"])
+    with ThreadPoolExecutor(max_workers=spark.sparkContext.defaultParallelism) as pool:
+        results = {key: value for part in pool.map(run, fits) for key, value in part.items()}
     rows, best = [], {}
-    for family, grid in (grids or SEARCH_GRIDS).items():
-        scored = []
-        for i, params in enumerate(sample_candidates(grid, n_iter, seed)):
-            fold_scores, seconds = [], []
-            for f in range(k):
-                t0 = time.time()
-                model = _family_estimator(family, params).fit(prepared.where(F.col("fold") != f))
-                seconds.append(time.time() - t0)
-                pred = model.transform(prepared.where(F.col("fold") == f))
-                acc = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-                fold_scores.append(float(acc if acc is not None else 0.0))
-            mean = sum(fold_scores) / len(fold_scores)
-            std = (sum((s - mean) ** 2 for s in fold_scores) / len(fold_scores)) ** 0.5
-            scored.append((family, i, json.dumps(params, sort_keys=True), fold_scores, mean, std,
-                           sum(seconds) / len(seconds), params))
-        for row in scored:
-            rank = 1 + sum(other[4] > row[4] for other in scored)
-            rows.append((*row[:6], rank, row[6]))
-        top = max(scored, key=lambda r: (r[4], -r[1]))
-        best[family] = top[7]
+    for family, sampled in candidates.items():
+        scores = [[results[family, i, fold][0] for fold in range(k)] for i in range(len(sampled))]
+        means = [sum(s) / k if k else 0.0 for s in scores]
+        for i, params in enumerate(sampled):
+            spread = (sum((s - means[i]) ** 2 for s in scores[i]) / k) ** 0.5 if k else 0.0
+            seconds = sum(results[family, i, fold][1] for fold in range(k)) / k if k else 0.0
+            rows.append((family, i, json.dumps(params, sort_keys=True), scores[i], means[i], spread,
+                         1 + sum(other > means[i] for other in means), seconds))
+        best[family] = sampled[means.index(max(means))]
     table = spark.createDataFrame(rows, "family string, candidate int, params string, fold_scores array<double>, "
                                         "mean_score double, std_score double, rank int, fit_seconds double")
     return table, best
 
 
-def _search_inputs(spark: SparkSession, data_dir: str):
-    data = cut_lineage(order_value_data(spark, data_dir))
-    train = data.where("split = 'train'")
-    folds = splits.group_folds(train.select("orderid", "userid"), "userid", 5)
-    return data, train, folds
+def order_value_search(spark: SparkSession, data_dir: str, n_iter: int = 30) -> DataFrame:
+    """Seeded random search of forest and boosting settings on grouped folds of the training orders.
 
+    Writes the candidates as a delimited report and saves the best model of each family, refitted on all
+    training orders. All this is done once per version of the raw files.
+    """
+    def search() -> DataFrame:
+        train = cut_lineage(order_value_data(spark, data_dir).where("split = 'train'"))
+        folds = splits.group_folds(train.select("orderid", "userid"), "userid", 5)
+        table, best = random_search(spark, train, folds, n_iter=n_iter)
+        base = job_dir_for(spark, data_dir, f"random_search/{n_iter}")
+        write_delimited(table.withColumn("fold_scores", F.array_join(F.col("fold_scores").cast("array<string>"), "|")),
+                        f"{base}/candidates")
+        for family, params in best.items():
+            _family_estimator(family, params).fit(train).write().overwrite().save(f"{base}/best/{family}")
+        return table
 
-def order_value_search(spark: SparkSession, data_dir: str, n_iter: int = 30) -> DataFrame:
-    """Seeded random search of forest and boosting settings on grouped folds of the orders."""
-    _, train, folds = _search_inputs(spark, data_dir)
-    table, best = random_search(spark, train, folds, n_iter=n_iter)
-    base = job_dir(spark, "random_search")
-    from shopmetrics.sources.export import write_delimited
-
-    write_delimited(table.withColumn("fold_scores", F.array_join(F.col("fold_scores").cast("array<string>"), "|")),
-                    f"{base}/candidates")
-    assembler = VectorAssembler(inputCols=ORDER_FEATURES, outputCol="features", handleInvalid="keep")
-    for family, params in best.items():
-        Pipeline(stages=[assembler, _family_estimator(family, params)]).fit(train).write().overwrite().save(
-            f"{base}/best/{family}")
-    return table
+    return stored_result(spark, data_dir, f"random_search/{n_iter}", search)
 
 
 def order_value_model(spark: SparkSession, data_dir: str, n_iter: int = 30) -> DataFrame:
     """Forest and boosting models of the above-median order label, tuned on training orders."""
-    data, train, folds = _search_inputs(spark, data_dir)
-    test = data.where("split = 'test'")
-    table, best = random_search(spark, train, folds, n_iter=n_iter)
-    assembler = VectorAssembler(inputCols=ORDER_FEATURES, outputCol="features", handleInvalid="keep")
-    base = job_dir(spark, "order_value_model")
+    table = order_value_search(spark, data_dir, n_iter)
+    best = table.where("rank = 1").groupBy("family").agg(F.min_by("params", "candidate").alias("params"))
+    test = cut_lineage(order_value_data(spark, data_dir).where("split = 'test'"))
+    base = job_dir_for(spark, data_dir, "order_value_model")
     rows = []
-    for family, params in best.items():
-        model = Pipeline(stages=[assembler, _family_estimator(family, params)]).fit(train)
+    for family in SEARCH_GRIDS:
+        model = HistogramTreesModel.load(f"{job_dir_for(spark, data_dir, f'random_search/{n_iter}')}/best/{family}")
         model.write().overwrite().save(f"{base}/models/{family}")
-        scored = model.transform(test).withColumn("score", L.positive_probability())
-        rows.append(L.metrics_row(scored, family).withColumn("params", F.lit(str(params))))
+        scored = cut_lineage(model.transform(test).select("label", "prediction", L.positive_probability().alias("score")))
+        rows.append(L.metrics_row(scored, family))
     result = cut_lineage(L.union_all(rows))
-    profiling.write_json_document(result, f"{base}/test_metrics")
-    return result.drop("params")
+    profiling.write_json_document(result.join(best.withColumnRenamed("family", "model"), "model"), f"{base}/test_metrics")
+    return result
