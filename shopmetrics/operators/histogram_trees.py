@@ -32,6 +32,7 @@ from shopmetrics.session import cut_lineage
 BINS = 32
 ROUNDS_PER_STORE = 20
 ROWS_PER_TASK = 100_000
+ROWS_AT_ONCE = 500_000  # counted once for each tree
 _SPLIT = "node bigint, column int, cut int, gain double, left array<double>, total array<double>"
 _SPLIT_FIELDS = pa.schema([("node", pa.int64()), ("column", pa.int32()), ("cut", pa.int32()), ("gain", pa.float64()),
                            ("left", pa.list_(pa.float64())), ("total", pa.list_(pa.float64()))])
@@ -89,18 +90,18 @@ class Trees:
 
     def leaves(self, bins: np.ndarray, roots: np.ndarray, depth: int | None = None) -> np.ndarray:
         """The leaf of each row in each of the trees that start at ``roots``, or its node at ``depth`` if that is higher."""
-        node = np.tile(roots, (len(bins), 1))
-        row, tree = np.nonzero(self.column[node] >= 0)
-        level = 0
+        node, level = np.tile(roots, len(bins)), 0
+        place = np.flatnonzero(self.column[node] >= 0)
+        row, at = place // max(len(roots), 1), node[place]
         while len(row) and level != depth:
             level += 1
-            at = node[row, tree]
-            column, value = self.column[at], bins[row, self.column[at]]
-            second = np.where(column < self.numbers, value > self.cut[at], value != self.cut[at])
-            node[row, tree] = self.child[at] + second
-            inner = self.column[node[row, tree]] >= 0
-            row, tree = row[inner], tree[inner]
-        return node
+            column, cut = self.column[at], self.cut[at]
+            value = bins[row, column]
+            at = self.child[at] + np.where(column < self.numbers, value > cut, value != cut)
+            node[place] = at
+            inner = self.column[at] >= 0
+            place, row, at = place[inner], row[inner], at[inner]
+        return node.reshape(len(bins), len(roots))
 
     @classmethod
     def joined(cls, blocks: list[Trees]) -> Trees:
@@ -126,6 +127,10 @@ def _draws(*parts: np.ndarray | int) -> np.ndarray:
     return mixed
 
 
+def _sigmoid(score: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -score))
+
+
 def _copies(keys: np.ndarray, trees: np.ndarray, growth: Growth) -> np.ndarray:
     """How often each tree sees each row: a bootstrap draw, or a share of the rows. ``trees`` holds the marks of roots."""
     if not growth.bootstrap and growth.share >= 1:
@@ -160,32 +165,32 @@ def _level_sums(trees: Trees, roots: np.ndarray, done: np.ndarray, nodes: np.nda
     place = np.full(len(trees.column), -1)
     place[nodes] = np.arange(len(nodes))
     tried = _tried(trees.mark[nodes], columns, growth)
+    # Numbers count as one column each, and so does every single category.
+    singles = np.r_[np.arange(numbers), numbers + offsets[numbers:-1] - offsets[numbers]]
+    step = max(ROWS_AT_ONCE // len(roots), 1)
 
     def add_up(batches):
-        for batch in batches:
+        for batch in (whole.slice(i, step) for whole in batches for i in range(0, whole.num_rows, step)):
             bins = batch["bins"].flatten().to_numpy().reshape(batch.num_rows, -1)
             label, weight, score = (batch[c].to_numpy() for c in ("label", "weight", "score"))
             slope, curve = label, np.ones(len(label))
             if growth.boosted:
-                share = 1 / (1 + np.exp(-score - trees.value[trees.leaves(bins, done)].sum(axis=1)))
+                share = _sigmoid(score + trees.value[trees.leaves(bins, done)].sum(axis=1))
                 slope, curve = label - share, share * (1 - share)
             at = place[trees.leaves(bins, roots)]
             copies = _copies(batch["key"].to_numpy(), trees.mark[roots], growth) * weight[:, None]
             row, tree = np.nonzero((at >= 0) & (copies > 0))
             at, copies = at[row, tree], copies[row, tree]
-            cells, rows = [at * width + offsets[-1]], [np.arange(len(at))]
-            for column in range(bins.shape[1]):
-                value = bins[row, column]
-                known = np.flatnonzero(value < offsets[column + 1] - offsets[column])
-                if tried is not None:
-                    single = column if column < numbers else (
-                        numbers + offsets[column] - offsets[numbers] + value[known].astype(np.int64))
-                    wanted = at[known] * count + single
-                    found = np.minimum(np.searchsorted(tried, wanted), len(tried) - 1)
-                    known = known[tried[found] == wanted]
-                cells.append(at[known] * width + offsets[column] + value[known])
-                rows.append(known)
-            cells, rows = np.concatenate(cells), np.concatenate(rows)
+            value = bins[row]
+            known = value < np.diff(offsets)
+            if tried is not None:
+                wanted = at[:, None] * count + singles + np.where(np.arange(len(singles)) < numbers, 0, value)
+                known &= tried[np.minimum(np.searchsorted(tried, wanted), len(tried) - 1)] == wanted
+            cells = np.column_stack([at[:, None] * width + offsets[:-1] + value, at * width + offsets[-1]])
+            cells, rows = cells.ravel(), np.repeat(np.arange(len(at)), len(offsets))
+            if not known.all():
+                known = np.column_stack([known, np.ones(len(at), bool)]).ravel()
+                cells, rows = cells[known], rows[known]
             cells, inverse = _grouped(cells, len(nodes) * width)
             sums = [np.bincount(inverse, (copies * part)[rows], len(cells))
                     for part in (np.ones(len(row)), slope[row], curve[row])]
@@ -237,13 +242,14 @@ def _best_splits(nodes: np.ndarray, marks: np.ndarray, columns: Columns, growth:
                         worth(left) + worth(right) - worth(total), -1)
         starts = np.r_[True, at[1:] != at[:-1]]
         most = np.maximum.reduceat(gain, np.flatnonzero(starts))
-        best = np.flatnonzero(gain == most[np.cumsum(starts) - 1])
+        most = (most - 1e-9 * np.abs(most))[np.cumsum(starts) - 1]
+        best = np.flatnonzero(gain >= most)  # the first of equal splits, however their sums were rounded
         best = best[np.r_[True, at[best][1:] != at[best][:-1]]]
         best = best[gain[best] > 1e-9]
         yield pa.RecordBatch.from_arrays([
             pa.array(nodes[at[best]]), pa.array(column[best].astype(np.int32)), pa.array(cut[best].astype(np.int32)),
-            pa.array(gain[best]), pa.array(left[:, best].T.tolist(), pa.list_(pa.float64())),
-            pa.array(total[:, best].T.tolist(), pa.list_(pa.float64()))], ["node", "column", "cut", "gain", "left", "total"])
+            pa.array(gain[best]), *(pa.ListArray.from_arrays(np.arange(0, 3 * len(best) + 1, 3, dtype=np.int32), part[:, best].T.ravel())
+                                    for part in (left, total))], ["node", "column", "cut", "gain", "left", "total"])
 
     return choose
 
@@ -302,8 +308,8 @@ def _split(trees: Trees, splits: pa.Table, growth: Growth) -> np.ndarray:
     """Turn leaves into inner nodes; returns the new leaves that can be split again."""
     splits = splits.sort_by("node")
     at = splits["node"].to_numpy()
-    left = np.array(splits["left"].to_pylist()).reshape(-1, 3)
-    parts = np.stack([left, np.array(splits["total"].to_pylist()).reshape(-1, 3) - left], axis=1).reshape(-1, 3)
+    left, total = (splits[part].combine_chunks().flatten().to_numpy().reshape(-1, 3) for part in ("left", "total"))
+    parts = np.stack([left, total - left], axis=1).reshape(-1, 3)
     rows, slope, curve = parts.T
     values = growth.rate * slope / np.maximum(curve + growth.penalty, 1e-9) if growth.boosted else slope / rows
     children = trees.add(values, _draws(np.repeat(trees.mark[at], 2), np.tile([0, 1], len(at))),
@@ -337,7 +343,7 @@ def probabilities(trees: Trees, columns: Columns, start: float, boosted: bool, n
     bins, roots = columns.binned(numbers, codes), trees.roots[:max(count for count, _ in parts)]
     votes = {depth: np.cumsum(trees.value[trees.leaves(bins, roots, depth)], axis=1) for depth in {d for _, d in parts}}
     sums = np.column_stack([votes[depth][:, count - 1] for count, depth in parts])
-    return 1 / (1 + np.exp(-start - sums)) if boosted else sums / np.array([count for count, _ in parts])
+    return _sigmoid(start + sums) if boosted else sums / np.array([count for count, _ in parts])
 
 
 def probability(trees: Trees, columns: Columns, start: float, boosted: bool, numbers: np.ndarray, codes: np.ndarray,

@@ -91,11 +91,6 @@ def classifier(name: str, n_train: int, weight: str | None = None):
     if name == "gradient_boosting":
         return GBTClassifier(featuresCol="features", labelCol="label", maxIter=100, maxDepth=3,
                              stepSize=0.1, seed=SEED)
-    if name == "weighted_boosting":
-        # stand-in for XGBoost: boosted trees on class-balanced row weights
-        gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=100, maxDepth=6,
-                            stepSize=0.1, subsamplingRate=0.8, seed=SEED)
-        return gbt.setWeightCol(weight) if weight else gbt
     if name == "naive_bayes":
         return NaiveBayes(featuresCol="features", labelCol="label", modelType="gaussian")
     raise ValueError(f"unknown classifier {name}")

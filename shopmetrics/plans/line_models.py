@@ -27,6 +27,7 @@ from shopmetrics.operators.line_neighbors import LineNeighbors
 from shopmetrics.operators.neighbors import panel_neighbors
 from shopmetrics.plans import learning as L
 from shopmetrics.plans.jobs import job_dir_for, load_sales, stored_result
+from shopmetrics.plans.model_store import load_models, save_models
 from shopmetrics.session import cut_lineage, job_dir
 from shopmetrics.sources.export import write_delimited
 
@@ -78,19 +79,6 @@ def _fit_models(names, n, tr, te):
     return fitted, L.union_all(rows)
 
 
-def line_profit_fits(spark: SparkSession, data_dir: str, names=("logistic_regression", "random_forest")):
-    """Fitted line models with their preprocessing, and the test rows they are judged on."""
-    data = cut_lineage(line_data(spark, data_dir))
-    train, test = data.where("split = 'train'"), data.where("split = 'test'")
-    prep, tr, te = _prepared(train, test)
-    n = tr.count()
-    out = {}
-    for name in names:
-        model = _line_estimator(name, n).fit(tr)
-        out[f"line_profit/{name}"] = (PipelineModel(stages=[*prep.stages, model]), test)
-    return out
-
-
 def line_profit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare line classifiers on a stratified split; save the best by F1 and a JSON report."""
     data = cut_lineage(line_data(spark, data_dir))
@@ -101,10 +89,7 @@ def line_profit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir_for(spark, data_dir, "line_profit_model")
     profiling.write_json_document(table, f"{base}/comparison")
     best = table.orderBy(F.col("f1").desc_nulls_last(), "model").first()["model"]
-    PipelineModel(stages=[*prep.stages, fitted[best]]).write().overwrite().save(f"{base}/best_model")
-    if "random_forest" in fitted:
-        PipelineModel(stages=[*prep.stages, fitted["random_forest"]]).write().overwrite().save(
-            f"{base}/random_forest")
+    save_models(spark, data_dir, "line_profit_model", {"best": PipelineModel(stages=[*prep.stages, fitted[best]])})
     return table
 
 
@@ -123,12 +108,7 @@ def feature_importance(spark: SparkSession, data_dir: str, k: int = 15) -> DataF
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the saved best line-profit model to every sales row."""
-    path = f"{job_dir_for(spark, data_dir, 'line_profit_model')}/best_model"
-    try:
-        model = PipelineModel.load(path)
-    except Exception:  # no saved model yet: train and save one first
-        line_profit_model(spark, data_dir)
-        model = PipelineModel.load(path)
+    model = load_models(spark, data_dir, "line_profit_model", line_profit_model)["best"]
     sales = load_sales(spark, data_dir).select("orderdetailid", *LINE_NUMERIC, *LINE_CATEGORICAL)
     sales = sales.withColumns({c: F.col(c).cast("double") for c in LINE_NUMERIC})
     scored = model.transform(sales)

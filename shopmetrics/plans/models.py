@@ -26,6 +26,7 @@ from shopmetrics.operators.features import ColumnStandardizer
 from shopmetrics.operators.histogram_trees import HistogramTrees
 from shopmetrics.plans import learning as L
 from shopmetrics.plans.jobs import load_sales, stored_result
+from shopmetrics.plans.model_store import load_models, save_models
 from shopmetrics.session import cut_lineage, job_dir
 from shopmetrics.sources import reports
 
@@ -64,10 +65,8 @@ def customer_profit_model(spark: SparkSession, data_dir: str, alpha: float = 0.7
         "random_forest": lambda: L.forest(100, L.MAX_DEPTH, "weight"),
         "logistic_regression": lambda: L.logistic(n),
     })
-    base = job_dir(spark, "customer_profit_model")
-    for name, model in fitted.items():
-        _save(model, f"{base}/models/{name}")
-    profiling.write_json_document(table, f"{base}/comparison")
+    save_models(spark, data_dir, "customer_profit_model", fitted)
+    profiling.write_json_document(table, f"{job_dir(spark, 'customer_profit_model')}/comparison")
     return table
 
 
@@ -137,7 +136,11 @@ def _svm_scores(train: DataFrame, test: DataFrame, dims: int) -> DataFrame:
                        L.positive_probability().alias("score"))
 
 
-EXTRA_TREES = {"trees": 100, "depth": L.MAX_DEPTH, "some_columns": True, "random_cuts": True, "seed": L.SEED}
+GROWN_FROM_SUMS = {
+    "extra_trees": {"trees": 100, "depth": L.MAX_DEPTH, "some_columns": True, "random_cuts": True, "seed": L.SEED},
+    "weighted_boosting": {"trees": 300, "depth": 6, "boosted": True, "rate": 0.1, "second_order": True, "penalty": 1.0,
+                          "seed": L.SEED},
+}
 COMPARED = ("logistic_regression", "knn", "decision_tree", "random_forest", "gradient_boosting",
             "weighted_boosting", "adaboost", "extra_trees", "naive_bayes", "svm")
 
@@ -179,8 +182,9 @@ def _compare_models(spark: SparkSession, data_dir: str, alpha: float) -> DataFra
             elif name == "svm":
                 scored, params = _svm_scores(tr, te, len(RFM)), _parameters(L.linear_svc(n))
             else:
-                model = (HistogramTrees(numberCols=[f"{c}__z" for c in RFM], codeCols=[], growth=EXTRA_TREES)
-                         if name == "extra_trees" else L.classifier(name, n, "weight")).fit(tr)
+                weight = {"weightCol": "weight"} if name == "weighted_boosting" else {}
+                model = (HistogramTrees(numberCols=[f"{c}__z" for c in RFM], codeCols=[], growth=GROWN_FROM_SUMS[name], **weight)
+                         if name in GROWN_FROM_SUMS else L.classifier(name, n, "weight")).fit(tr)
                 scored, params = model.transform(te), _parameters(model)
                 scored = scored.withColumn("score", L.positive_probability() if "probability" in scored.columns
                                            else F.col("prediction"))
@@ -205,29 +209,29 @@ def write_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.read_metrics_report(spark, path)
 
 
+def differing_scores(first: PipelineModel, second: PipelineModel, rows: DataFrame, key: str) -> tuple[int, int]:
+    """How many rows two models score, and on how many their class or probability differs."""
+    def scores(model, name):
+        scored = model.transform(rows)
+        chance = L.positive_probability() if "probability" in scored.columns else F.lit(None).cast("double")
+        return scored.select(key, F.struct("prediction", chance.alias("probability")).alias(name))
+
+    joined = scores(first, "a").join(scores(second, "b"), key, "full")
+    return tuple(joined.agg(F.count("*"), F.count_if(~F.col("a").eqNullSafe(F.col("b")))).first())
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save every fitted model with its preprocessing, reload, and count differing predictions."""
-    from shopmetrics.plans.line_models import line_profit_fits
+    """Save the models of the two profit jobs again, reload them, and count test rows that they score differently."""
+    from shopmetrics.plans.line_models import line_data, line_profit_model
 
     rows = []
-    data = cut_lineage(customer_profit_data(spark, data_dir))
-    train, test = data.where("split = 'train'"), data.where("split = 'test'")
-    n = train.count()
-    fits = {f"customer_profit/{k}": (Pipeline(stages=[*L.preprocessing(RFM, impute=False), est]).fit(train), test)
-            for k, est in (("random_forest", L.forest(100, L.MAX_DEPTH, "weight")), ("logistic_regression", L.logistic(n)))}
-    fits.update(line_profit_fits(spark, data_dir))
     base = job_dir(spark, "model_roundtrip", run_unique=True)
-    for name, (model, rows_in) in fits.items():
-        path = _save(model, f"{base}/{name}")
-        again = PipelineModel.load(path)
-        key = "userid" if "userid" in rows_in.columns and name.startswith("customer") else "orderdetailid"
-        a = model.transform(rows_in).select(key, "prediction", L.positive_probability().alias("p"))
-        b = again.transform(rows_in).select(key, F.col("prediction").alias("prediction2"),
-                                            L.positive_probability().alias("p2"))
-        joined = a.join(b, key, "full")
-        counts = joined.agg(F.count("*").alias("n"), F.count_if(
-            ~F.col("prediction").eqNullSafe(F.col("prediction2")) | ~F.col("p").eqNullSafe(F.col("p2"))).alias("m")).first()
-        rows.append((name, counts["n"], counts["m"]))
+    for job, train, data, key in (("customer_profit_model", customer_profit_model, customer_profit_data, "userid"),
+                                  ("line_profit_model", line_profit_model, line_data, "orderdetailid")):
+        test = cut_lineage(data(spark, data_dir).where("split = 'test'"))
+        for name, model in load_models(spark, data_dir, job, train).items():
+            again = PipelineModel.load(_save(model, f"{base}/{job}/{name}"))
+            rows.append((f"{job}/{name}", *differing_scores(model, again, test, key)))
     return spark.createDataFrame(rows, "model string, rows_scored long, mismatches long")
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 
+from shopmetrics.operators import histogram_trees
 from shopmetrics.operators.histogram_trees import HistogramTrees, HistogramTreesModel, probability
 
 
@@ -55,6 +56,31 @@ def test_first_trees_equal_a_smaller_model(rows):
         assert np.allclose(first, all_)
 
 
+def test_one_task_grows_the_same_trees(rows, monkeypatch):
+    for growth in ({"trees": 23, "depth": 4, "boosted": True, "share": 0.7}, {"trees": 6, "depth": 9, "bootstrap": True}):
+        here = _fitted(rows, **growth).trees
+        with monkeypatch.context() as patched:
+            patched.setattr(histogram_trees, "ROWS_PER_TASK", 500)
+            jobs = _fitted(rows, **growth).trees
+        for field in ("column", "cut", "child", "roots"):
+            assert np.array_equal(getattr(here, field), getattr(jobs, field))
+        assert np.allclose(here.value, jobs.value)
+
+
+def test_parts_of_a_model_score_like_separate_fits(rows):
+    def right(**growth):
+        return _fitted(rows, **growth).transform(rows).selectExpr("avg(cast(prediction = label as int))").first()[0]
+
+    forest = {"bootstrap": True, "some_columns": True}
+    parts = [(9, 8), (4, 2), (4, 5)]
+    assert _fitted(rows, trees=9, depth=8, **forest).accuracies(rows, parts) == pytest.approx(
+        [right(trees=trees, depth=depth, **forest) for trees, depth in parts])
+    boosted = _fitted(rows, trees=9, depth=2, boosted=True)
+    assert boosted.accuracies(rows, [(3, None)])[0] == pytest.approx(right(trees=3, depth=2, boosted=True))
+    with pytest.raises(ValueError):
+        boosted.accuracies(rows, [(3, 1)])
+
+
 def test_random_cuts_lie_inside_the_range(rows):
     model, again = (_fitted(rows, trees=12, depth=30, some_columns=True, random_cuts=True) for _ in range(2))
     trees = model.trees

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from shopmetrics.plans import jobs, learning, line_models, models, reports as reports_plan
+from shopmetrics.plans import jobs, learning, line_models, model_store, models, reports as reports_plan
 from shopmetrics.session import job_dir
 from shopmetrics.sources import reports
 
@@ -80,11 +80,38 @@ def test_metrics_report_keeps_fitted_parameters(spark, tmp_path):
     assert len(found) == 5 and found["logistic_regression", "auc"] is None
 
 
+def test_latest_complete_run_of_saved_models(spark, folder):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = spark.createDataFrame([(i, float(i), float(i > 9)) for i in range(20)],
+                                 "id long, x double, label double")
+    stages = [VectorAssembler(inputCols=["x"], outputCol="features"), learning.logistic(20)]
+    old = Pipeline(stages=stages).fit(rows)
+    new = Pipeline(stages=stages).fit(rows.withColumn("label", 1 - rows.label))
+    trained = []
+
+    def train(session, data_dir):
+        trained.append(data_dir)
+        model_store.save_models(session, data_dir, "store_test", {"a": old, "b": old})
+
+    first = model_store.load_models(spark, folder, "store_test", train)
+    assert set(first) == {"a", "b"} and models.differing_scores(first["a"], old, rows, "id") == (20, 0)
+    model_store.save_models(spark, folder, "store_test", {"a": new})
+    latest = model_store.load_models(spark, folder, "store_test", train)
+    assert set(latest) == {"a"} and trained == [folder]
+    assert models.differing_scores(latest["a"], new, rows, "id") == (20, 0)
+    assert models.differing_scores(latest["a"], old, rows, "id") == (20, 20)
+
+
 def test_trees_without_a_set_depth_grow_fully(spark, folder, monkeypatch):
-    depths = {"decision_tree": line_models._line_estimator("decision_tree", 1).getMaxDepth()}
+    def depth(estimator):
+        return estimator.getOrDefault(estimator.growth)["depth"]
+
+    depths = {"decision_tree": depth(line_models._line_estimator("decision_tree", 1))}
 
     def compare(train, test, stages, makers):
-        depths["random_forest"] = makers["random_forest"]().getMaxDepth()
+        depths["random_forest"] = depth(makers["random_forest"]())
         return spark.createDataFrame([("random_forest", 1.0)], "model string, f1 double"), {}
 
     monkeypatch.setattr(learning, "run_comparison", compare)
