@@ -6,7 +6,9 @@ import pytest
 from oracle import assert_same, data_dir
 from shopmetrics.functions.cleaning import (parse_day_first_date, parse_money, parse_quantity,
                                             sanitize_text)
+from shopmetrics.operators import sales as sales_ops
 from shopmetrics.operators import sales_sql as q
+from shopmetrics.operators.cleaning import current_version
 from shopmetrics.plans import jobs
 
 
@@ -72,3 +74,30 @@ def test_current_version_prefers_latest_then_greatest_text(spark):
     df = spark.createDataFrame(rows, "k long, v string, t long")
     got = {r.k: r.v for r in current_version(df, "k", latest="t").collect()}
     assert got == {1: "b", 2: "x", 3: "9"}
+
+
+def test_rows_are_shuffled_before_they_are_compared(spark):
+    rows = spark.createDataFrame([(1, "b", 9, 1.5), (1, "b", 10, 2.5), (1, None, 99, 3.5), (2, None, None, None), (None, "z", 1, 0.0)],
+                                 "id long, name string, size int, price double").repartition(3)
+    current = current_version(rows, "id")
+    assert sorted(map(tuple, current.collect())) == [(1, "b", 9, 1.5), (2, None, None, None)]  # sizes compare as texts
+    below_shuffle = current._jdf.queryExecution().sparkPlan().toString().split("RepartitionByExpression")[-1].split("Exchange", 1)[1]
+    assert "Aggregate" not in below_shuffle and "Sort" not in below_shuffle
+
+
+def test_stored_sales_are_not_sorted_by_year(spark, tmp_path):
+    sales = jobs.build_sales(spark, data_dir("odd"))
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    seen, before = [], spark.conf.get(setting)
+
+    class Watched:
+        sparkSession = spark
+
+        @property
+        def write(self):
+            seen.append(int(spark.conf.get(setting)))
+            return sales.write
+
+    sales_ops.write_sales(Watched(), f"{tmp_path}/sales")
+    assert seen[0] > 0 and spark.conf.get(setting) == before
+    assert sales_ops.read_sales(spark, f"{tmp_path}/sales").exceptAll(sales).isEmpty()
