@@ -104,3 +104,14 @@ def test_group_folds_made_up_groups(spark):
     for k in (3, 5):
         got = {r.userid: r.fold for r in group_folds(df, "userid", k).select("userid", "fold").distinct().collect()}
         assert got == _greedy(list(sizes.items()), k)
+
+
+def test_positions_plan_does_not_grow_with_buckets(spark):
+    from shopmetrics.operators.ranking import with_position
+
+    def ranked(buckets):
+        return with_position(spark.range(50).selectExpr("id", "(id * 37) % 50 AS h"), "h", buckets=buckets)
+
+    few, many = (ranked(b)._jdf.queryExecution().optimizedPlan().toString().count("\n") for b in (4, 4096))
+    assert few == many
+    assert all(r.position == r.h + 1 for b in (1, 2, 3, 4, 800) for r in ranked(b).collect())
