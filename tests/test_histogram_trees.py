@@ -109,3 +109,15 @@ def test_numbers_alone(rows):
     growth = {"trees": 5, "depth": 30, "some_columns": True, "random_cuts": True}
     model = HistogramTrees(numberCols=["x", "item"], codeCols=[], growth=growth).fit(rows)
     assert model.transform(rows).selectExpr("avg(cast(prediction = label as int))").first()[0] > 0.8
+
+
+@pytest.mark.parametrize("growth", [{"depth": 4}, {"trees": 5, "depth": 3, "boosted": True, "second_order": True, "penalty": 1.0}])
+def test_equal_rows_are_merged_without_changing_the_trees(rows, monkeypatch, growth):
+    grown, grow = [], histogram_trees.grow
+    monkeypatch.setattr(histogram_trees, "grow", lambda data, *args, **kwargs: grown.append(data.count()) or grow(data, *args, **kwargs))
+    whole = _fitted(rows, **growth)
+    monkeypatch.setattr(histogram_trees, "ROWS_PER_TASK", 599)
+    merged = _fitted(rows, **growth)
+    assert grown[0] == 600 and grown[1] == rows.distinct().count() < 600
+    assert merged.trees.column.tolist() == whole.trees.column.tolist() and merged.trees.cut.tolist() == whole.trees.cut.tolist()
+    assert np.allclose(merged.trees.value, whole.trees.value)
