@@ -121,3 +121,25 @@ def test_equal_rows_are_merged_without_changing_the_trees(rows, monkeypatch, gro
     assert grown[0] == 600 and grown[1] == rows.distinct().count() < 600
     assert merged.trees.column.tolist() == whole.trees.column.tolist() and merged.trees.cut.tolist() == whole.trees.cut.tolist()
     assert np.allclose(merged.trees.value, whole.trees.value)
+
+
+def test_bootstrapped_forests_draw_once_for_equal_rows(rows, monkeypatch):
+    grown, grow = [], histogram_trees.grow
+    monkeypatch.setattr(histogram_trees, "grow", lambda data, *args, **kwargs: grown.append(data.count()) or grow(data, *args, **kwargs))
+    monkeypatch.setattr(histogram_trees, "ROWS_DRAWN_SINGLY", 599)
+    model = _fitted(rows, trees=25, depth=30, bootstrap=True)
+    assert grown == [rows.distinct().count()] and grown[0] < 600
+    monkeypatch.undo()
+    singly = _fitted(rows, trees=25, depth=30, bootstrap=True)
+
+    def share(fitted):
+        return fitted.transform(rows).selectExpr("avg(cast(prediction = label as int))").first()[0]
+
+    assert share(model) == pytest.approx(share(singly), abs=0.03)
+
+
+@pytest.mark.parametrize("times", [1, 7, 4000])
+def test_equal_rows_are_drawn_as_often_together_as_singly(times):
+    growth = histogram_trees.Growth(bootstrap=True)
+    drawn = histogram_trees._copies(np.arange(400), np.full(400, times), np.arange(50, dtype=np.uint64), growth)
+    assert drawn.mean() == pytest.approx(times, rel=0.03) and drawn.var() == pytest.approx(times, rel=0.05)
