@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck, data_dir
-from shopmetrics.operators import profiling_sql as q
+from shopmetrics.operators import profiling, profiling_sql as q
 from shopmetrics.operators.sales_sql import over_sales
 from shopmetrics.plans import jobs
 
@@ -75,3 +75,15 @@ def test_repair_audit_writes_one_document(spark, tmp_path):
     text = spark.read.text(out).collect()
     assert len(text) == 1 and text[0][0].startswith("[")
     assert report.where(F.col("null_after") < F.col("null_before")).count() == 0
+
+
+def test_whole_rows_are_compared_without_shuffling_them(spark):
+    # Made-up rows: the texts of the first two join to the same whole, and the last one comes twice.
+    rows = [(1, 2, "ab", "c"), (1, 2, "a", "bc"), (1, 2, None, "abc"), (1, 2, "", "abc"), (3, 4, "x", "y"), (3, 4, "x", "y")]
+    table = spark.createDataFrame(rows, "orderid long, userid long, town string, addresstext string")
+    raw = {"order_lines": table.withColumnRenamed("orderid", "orderdetailid"), "order_headers": table, "shoppers": table}
+    found = profiling.duplicate_counts(table, raw)
+    assert {r.exact_repeats for r in found.collect()} == {1} and found.count() == 5
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("town, addresstext" in line for line in shuffles)
