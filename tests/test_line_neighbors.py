@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.ml import PipelineModel
 
+from shopmetrics.operators import line_neighbors
 from shopmetrics.plans import learning, line_models
 
 
@@ -33,3 +35,17 @@ def test_knn_matches_brute_force_and_survives_saving(spark, tmp_path):
     found = loaded.transform(data.where("orderdetailid >= 80")).withColumn("p", learning.positive_probability()).collect()
     assert {r.orderdetailid: r.p for r in found} == expected
     assert all(r.prediction == (r.p > 0.5) for r in found)
+
+
+def test_a_row_is_compared_with_few_points():
+    draw = np.random.default_rng(3)
+    groups, points = np.sort(draw.integers(0, 3, 6000)), draw.random((6000, 3))
+    rows, wanted = draw.random((20, 3)), draw.integers(0, 3, 20)
+    trees = line_neighbors.PointTrees(groups, points)
+    row, point, distance = trees.within_reach(wanted, rows, np.full(20, np.inf), 5)
+    assert len(row) < 20 * 100
+    for i in range(20):
+        own = np.flatnonzero(groups == wanted[i])
+        nearest = own[np.argsort(((points[own] - rows[i]) ** 2).sum(axis=1))[:5]]
+        found = point[row == i][np.argsort(distance[row == i])[:5]]
+        assert found.tolist() == nearest.tolist()
